@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,14 +20,45 @@ _RUNTIME_OPTIONS = {
 }
 
 
+_SHIPPED: set[str] = set()
+
+
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the runtime options the jobs rely on to an existing session."""
+    """Apply the runtime options the jobs rely on, and ship this package to executors."""
     for key, value in _RUNTIME_OPTIONS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make ``rillet`` importable in Python workers (user aggregates, stateful operators).
+
+    The package is zipped once per application into the run folder and added with
+    ``addPyFile``, as ``--py-files`` would; executors that already have it
+    installed are unaffected.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = local_path(run_folder(spark, "py"))
+    if folder is None:
+        folder = tempfile.mkdtemp(prefix="rillet-py-")
+    os.makedirs(folder, exist_ok=True)
+    archive = os.path.join(folder, "rillet.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, dirs, files in os.walk(package_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
