@@ -106,9 +106,14 @@ def sampled_print(spark: SparkSession, tables_dir: str, every: int = 100_000) ->
     return every_nth(read_orders(spark, tables_dir), every)
 
 
-def print_rows(df: DataFrame, limit: int = 1000) -> None:
-    """Print rows to standard output, for progress checks (the sample is small by design)."""
-    df.show(n=limit, truncate=False)
+def print_rows(df: DataFrame) -> None:
+    """Print rows to the standard output of the executors holding them, as a print sink does."""
+
+    def emit(rows):
+        for row in rows:
+            print(",".join("" if v is None else str(v) for v in row))
+
+    df.foreachPartition(emit)
 
 
 # ---------------------------------------------------------------------------

@@ -56,6 +56,8 @@ def csv_reader(spark: SparkSession, schema: str, sep: str = ",", stream: bool =
         .option("quote", '"')
         .option("escape", '"')
         .option("timeZone", "UTC")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "FAILFAST")
     )
 
@@ -63,3 +65,42 @@ def csv_reader(spark: SparkSession, schema: str, sep: str = ",", stream: bool =
 def read_csv(spark: SparkSession, folder: str, schema: str, sep: str = ",") -> DataFrame:
     """Read headerless CSV files with a declared schema; empty fields read as NULL."""
     return csv_reader(spark, schema, sep).csv(folder)
+
+
+def copy_csv_stream(
+    spark: SparkSession,
+    source_folder: str,
+    target_folder: str,
+    checkpoint: str,
+    schema: str = ORDER_FILE_SCHEMA,
+    sep: str = "|",
+    max_files_per_trigger: int | None = 1,
+) -> None:
+    """Stream a folder of headerless CSV files into ``sep``-delimited files, every row once.
+
+    Files are taken oldest first, ``max_files_per_trigger`` per micro-batch; the
+    file sink commits each batch with the checkpoint, so a restart neither loses
+    nor repeats rows.
+    """
+    from rillet.streaming.runner import run_available
+
+    reader = csv_reader(spark, schema, ",", stream=True)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    rows = reader.csv(source_folder)
+    run_available(
+        rows,
+        checkpoint,
+        sink_path=target_folder,
+        sink_format="csv",
+        options={
+            "sep": sep,
+            "header": "false",
+            "timeZone": "UTC",
+            "escape": '"',
+            "emptyValue": "",
+            # The CSV writer trims white space by default; values are kept exactly.
+            "ignoreLeadingWhiteSpace": "false",
+            "ignoreTrailingWhiteSpace": "false",
+        },
+    )
