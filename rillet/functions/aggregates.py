@@ -46,6 +46,26 @@ class Aggregator:
     def finish(self, state: tuple):
         raise NotImplementedError
 
+    # Grouped forms, called once per Arrow batch. The defaults loop over the groups;
+    # aggregates with a pandas expression for their state override them.
+
+    def state_names(self) -> list[str]:
+        # Plain parse of "name TYPE, name TYPE": runs in Python workers, which have no JVM.
+        return [part.strip().split()[0] for part in self.state_schema.split(",")]
+
+    def accumulate_groups(self, grouped, columns: Sequence[str]) -> pd.DataFrame:
+        """State per group of a pandas ``groupby`` (indexed by the group keys)."""
+        rows = {key: self.accumulate([part[c] for c in columns]) for key, part in grouped}
+        return pd.DataFrame.from_dict(rows, orient="index", columns=self.state_names())
+
+    def merge_groups(self, grouped) -> pd.DataFrame:
+        """One state per group from a ``groupby`` over state rows."""
+        rows = {key: self.merge(part) for key, part in grouped}
+        return pd.DataFrame.from_dict(rows, orient="index", columns=self.state_names())
+
+    def finish_all(self, states: pd.DataFrame) -> list:
+        return [self.finish(tuple(r)) for r in states[self.state_names()].itertuples(index=False)]
+
 
 class CountRows(Aggregator):
     """Number of rows, NULL inputs included."""
@@ -65,6 +85,15 @@ class CountRows(Aggregator):
     def finish(self, state):
         return state[0]
 
+    def accumulate_groups(self, grouped, columns):
+        return grouped[columns[0]].size().to_frame("n")
+
+    def merge_groups(self, grouped):
+        return grouped["n"].sum().to_frame("n")
+
+    def finish_all(self, states):
+        return [int(v) for v in states["n"]]
+
 
 class MeanValue(Aggregator):
     """Mean of the non-null values as a 32-bit float; NULL when there are none."""
@@ -87,6 +116,32 @@ class MeanValue(Aggregator):
         n, total = state
         return None if not n else float(np.float32(total / n))
 
+    def accumulate_groups(self, grouped, columns):
+        col = grouped[columns[0]]
+        return pd.DataFrame({"n": col.count(), "total": col.sum(min_count=0).astype("float64")})
+
+    def merge_groups(self, grouped):
+        return pd.DataFrame({"n": grouped["n"].sum(), "total": grouped["total"].sum()})
+
+    def over_ranges(self, columns, lo, hi) -> list:
+        """Means over many [lo, hi) row ranges at once, by prefix sums."""
+        vals = pd.to_numeric(columns[0], errors="coerce").to_numpy(dtype="float64")
+        present = ~np.isnan(vals)
+        cnt = np.concatenate([[0], np.cumsum(present)])
+        tot = np.concatenate([[0.0], np.cumsum(np.where(present, vals, 0.0))])
+        n = cnt[hi] - cnt[lo]
+        total = tot[hi] - tot[lo]
+        with np.errstate(invalid="ignore", divide="ignore"):
+            mean = (total / n).astype("float32")
+        return [None if k == 0 else float(m) for k, m in zip(n, mean)]
+
+    def finish_all(self, states):
+        n = states["n"].to_numpy()
+        total = states["total"].to_numpy(dtype="float64")
+        with np.errstate(invalid="ignore", divide="ignore"):
+            mean = (total / n).astype("float32")
+        return [None if k == 0 else float(m) for k, m in zip(n, mean)]
+
 
 class MaxAdd(Aggregator):
     """Sum of the maxima of several columns; NULL when any maximum is NULL."""
@@ -101,7 +156,17 @@ class MaxAdd(Aggregator):
         return tuple(None if states[c].dropna().empty else int(states[c].dropna().max()) for c in ("m0", "m1"))
 
     def finish(self, state):
-        return None if any(v is None for v in state) else int(sum(state))
+        return None if any(v is None or (isinstance(v, float) and np.isnan(v)) for v in state) else int(sum(state))
+
+    def accumulate_groups(self, grouped, columns):
+        return pd.DataFrame({"m0": grouped[columns[0]].max(), "m1": grouped[columns[1]].max()})
+
+    def merge_groups(self, grouped):
+        return pd.DataFrame({"m0": grouped["m0"].max(), "m1": grouped["m1"].max()})
+
+    def finish_all(self, states):
+        total = states["m0"] + states["m1"]
+        return [None if pd.isna(v) else int(v) for v in total]
 
 
 class WeightedAvg(Aggregator):
@@ -137,6 +202,13 @@ def _state_fields(agg: Aggregator, prefix: str) -> list[T.StructField]:
     return [T.StructField(f"{prefix}{f.name}", f.dataType, True) for f in schema.fields]
 
 
+def _none_keys(frame: pd.DataFrame, keys: Sequence[str]) -> pd.DataFrame:
+    for k in keys:
+        if frame[k].dtype == object:
+            frame[k] = frame[k].where(frame[k].notna(), None)
+    return frame
+
+
 def aggregate_by(
     df: DataFrame,
     keys: Sequence[str],
@@ -146,56 +218,72 @@ def aggregate_by(
 
     ``aggregates`` maps an output name to ``(aggregator, input column names)``. NULL
     keys form one group. The output has the keys, then one column per aggregate.
+
+    Phase 1 (``mapInPandas``) turns every Arrow batch into one state row per key in
+    the batch, where the rows already are. Phase 2 hash-partitions only those
+    states by key and, once per partition, merges each key's states and finishes
+    them. Python runs once per batch and once per partition, never once per key.
     """
     keys = list(keys)
     names = list(aggregates)
-    inputs = sorted({c for _, cols in aggregates.values() for c in cols})
+    inputs = sorted({c for _, cols in aggregates.values() for c in cols} - set(keys))
     key_fields = [df.schema[k] for k in keys]
+    state_cols: dict[str, list[str]] = {}
     partial_fields = list(key_fields)
     for i, name in enumerate(names):
-        partial_fields += _state_fields(aggregates[name][0], f"s{i}_")
+        fields = _state_fields(aggregates[name][0], f"s{i}_")
+        state_cols[name] = [f.name for f in fields]
+        partial_fields += fields
     partial_schema = T.StructType(partial_fields)
-    state_cols = {
-        name: [f.name for f in _state_fields(aggregates[name][0], f"s{i}_")] for i, name in enumerate(names)
-    }
-
-    def partials(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            rows = []
-            grouped = pdf.groupby(keys, dropna=False, sort=False) if keys else [((), pdf)]
-            for key, part in grouped:
-                key = key if isinstance(key, tuple) else (key,)
-                row = [None if (isinstance(k, float) and np.isnan(k)) else k for k in key]
-                for name in names:
-                    agg, cols = aggregates[name]
-                    row += list(agg.accumulate([part[c] for c in cols]))
-                rows.append(row)
-            yield pd.DataFrame(rows, columns=[f.name for f in partial_fields])
-
     out_fields = list(key_fields) + [
         T.StructField(name, T._parse_datatype_string(aggregates[name][0].result_type), True) for name in names
     ]
     out_schema = T.StructType(out_fields)
+    grouping = keys or ["_all"]
 
-    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
-        row = [pdf[k].iloc[0] for k in keys]
-        row = [None if (isinstance(k, float) and np.isnan(k)) else k for k in row]
+    def partials(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            if not keys:
+                pdf = pdf.assign(_all=0)
+            grouped = pdf.groupby(grouping, dropna=False, sort=False)
+            parts = []
+            for i, name in enumerate(names):
+                agg, cols = aggregates[name]
+                st = agg.accumulate_groups(grouped, list(cols))
+                st.columns = state_cols[name]
+                parts.append(st)
+            out = pd.concat(parts, axis=1)
+            out.index.names = grouping
+            out = out.reset_index()
+            yield _none_keys(out[[f.name for f in partial_fields]], keys)
+
+    def finals(batches):
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        states = pd.concat(frames, ignore_index=True)
+        if not keys:
+            states = states.assign(_all=0)
+        grouped = states.groupby(grouping, dropna=False, sort=False)
+        result = None
         for name in names:
             agg = aggregates[name][0]
-            st = pdf[state_cols[name]]
-            st.columns = [c.split("_", 1)[1] for c in st.columns]
-            row.append(agg.finish(agg.merge(st)))
-        return pd.DataFrame([row], columns=[f.name for f in out_fields]).astype(
-            {f.name: "object" for f in out_fields}
-        )
-
-    staged = df.select(*keys, *[c for c in inputs if c not in keys])
+            sub = states[grouping + state_cols[name]].copy()
+            sub.columns = grouping + agg.state_names()
+            merged = agg.merge_groups(sub.groupby(grouping, dropna=False, sort=False))
+            merged.index.names = grouping
+            col = pd.Series(agg.finish_all(merged), index=merged.index, name=name, dtype=object)
+            result = col.to_frame() if result is None else result.join(col)
+        result = result.reset_index()
+        del grouped
+        yield _none_keys(result[[f.name for f in out_fields]], keys)
+
+    staged = df.select(*keys, *inputs)
     partial = staged.mapInPandas(partials, partial_schema)
-    if keys:
-        return partial.groupBy(*keys).applyInPandas(finish, out_schema)
-    return partial.groupBy().applyInPandas(finish, out_schema)
+    shuffled = partial.repartition(*keys) if keys else partial.repartition(1)
+    return shuffled.mapInPandas(finals, out_schema)
 
 
 # ---------------------------------------------------------------------------

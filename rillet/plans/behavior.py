@@ -33,15 +33,18 @@ def decode_behavior(records: DataFrame) -> DataFrame:
     return decode_json_messages(records, BEHAVIOR_FIELDS, "ts", "rowtime")
 
 
-def valid_behavior(records: DataFrame) -> DataFrame:
+def valid_behavior(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Valid messages as typed rows, one per (partition, offset).
 
-    Decoding projects the wide raw record down to eight narrow columns before the
-    de-duplicating shuffle, which is keyed on the high-cardinality (partition,
-    offset) and so spreads evenly even when one topic partition is hot.
+    Copies of a record are identical, so they decode to identical rows and a hash
+    ``distinct`` over (partition, offset) plus the wanted columns removes them; the
+    shuffle carries only those narrow decoded columns and is keyed on the
+    high-cardinality (partition, offset), so it spreads evenly even when one topic
+    partition is hot.
     """
-    decoded = decode_behavior(records).where(F.col("reason").isNull()).select(*MESSAGE_COLUMNS)
-    return decoded.dropDuplicates(["partition", "offset"])
+    wanted = ["partition", "offset"] + [c for c in (columns or MESSAGE_COLUMNS) if c not in ("partition", "offset")]
+    decoded = decode_behavior(records).where(F.col("reason").isNull()).select(*wanted)
+    return decoded.distinct()
 
 
 def quarantined_behavior(records: DataFrame) -> DataFrame:
@@ -50,10 +53,20 @@ def quarantined_behavior(records: DataFrame) -> DataFrame:
         decode_behavior(records)
         .where(F.col("reason").isNotNull())
         .select("partition", "offset", "value", "reason")
-        .dropDuplicates(["partition", "offset"])
+        .distinct()
     )
 
 
+def decoded_table(records: DataFrame, columns: list[str]) -> DataFrame:
+    """Valid messages with the wanted columns, decoded once and checkpointed.
+
+    Reports read this narrow table twice (their aggregation and the closing cutoff),
+    so the JSON is parsed once; the checkpoint lives in the session's checkpoint
+    directory and cuts the lineage back to the raw topic.
+    """
+    return valid_behavior(records, columns).checkpoint(eager=True)
+
+
 def hourly_page_views(messages: DataFrame) -> DataFrame:
     """Closed UTC hours with page views (all messages) and exact unique visitors."""
     cutoff = closed_before(messages, "rowtime", WATERMARK_DELAY)
@@ -66,7 +79,11 @@ def hourly_page_views(messages: DataFrame) -> DataFrame:
 
 
 def hourly_category_volume(messages: DataFrame) -> DataFrame:
-    """Closed UTC hours with the message count per category bucket (category_id mod 10)."""
+    """Closed UTC hours with the message count per category bucket (category_id mod 10).
+
+    Messages whose category_id is not an integer are valid (they count toward the
+    closing cutoff) but fall in no bucket.
+    """
     cutoff = closed_before(messages, "rowtime", WATERMARK_DELAY)
     bucketed = messages.select("rowtime", shard_bucket(F.col("category_id"), 10).alias("category_id"))
     return (
@@ -74,12 +91,7 @@ def hourly_category_volume(messages: DataFrame) -> DataFrame:
         .groupBy(F.window("rowtime", "1 hour").alias("w"), "category_id")
         .agg(F.count(F.lit(1)).alias("sales_volume"))
         .where(F.col("w.end") <= cutoff)
-        .select(
-            F.col("w.start").alias("startTime"),
-            F.col("w.end").alias("endTime"),
-            "category_id",
-            "sales_volume",
-        )
+        .select(F.col("w.start").alias("startTime"), F.col("w.end").alias("endTime"), "category_id", "sales_volume")
     )
 
 
@@ -90,37 +102,30 @@ def hourly_behavior_counts_of(messages: DataFrame) -> DataFrame:
         messages.groupBy(F.window("rowtime", "1 hour").alias("w"), "behavior")
         .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users"))
         .where(F.col("w.end") <= cutoff)
-        .select(
-            F.col("w.start").alias("startTime"),
-            F.col("w.end").alias("endTime"),
-            "behavior",
-            "events",
-            "users",
-        )
+        .select(F.col("w.start").alias("startTime"), F.col("w.end").alias("endTime"), "behavior", "events", "users")
     )
 
 
 def user_sessions_of(messages: DataFrame, gap: str = "10 minutes") -> DataFrame:
     """Closed per-user sessions split by more than ``gap`` of inactivity.
 
-    ``session_window`` shuffles on user_id and merges each user's rows in time
-    order inside one task.
+    ``session_window`` shuffles on user_id and merges each user's rows in time order
+    inside one task. The closing test reads the session's last row time (an
+    aggregate), not the session end column: a predicate on the session window would
+    be pushed below the aggregation, where each row still carries its own unmerged
+    session. The cutoff is taken over all valid messages, with or without a user.
     """
     cutoff = closed_before(messages, "rowtime", WATERMARK_DELAY)
-    per_user = messages.where(F.col("user_id").isNotNull())
-    # The closing test uses the session's last row time (an aggregate), not the
-    # session end column: a predicate on the session window itself would be pushed
-    # below the aggregation, where each row still carries its own unmerged session.
     sessions = (
-        per_user.groupBy("user_id", F.session_window("rowtime", gap).alias("s"))
+        messages.where(F.col("user_id").isNotNull())
+        .groupBy("user_id", F.session_window("rowtime", gap).alias("s"))
         .agg(
             F.count(F.lit(1)).alias("events"),
             F.count_distinct("item_id").alias("items"),
             F.max("rowtime").alias("_last"),
         )
-        .where(F.col("_last") + F.expr(f"INTERVAL {gap}") <= cutoff)
     )
-    return sessions.select(
+    return sessions.where(F.col("_last") + F.expr(f"INTERVAL {gap}") <= cutoff).select(
         "user_id",
         F.col("s.start").alias("session_start"),
         F.col("s.end").alias("session_end"),
@@ -157,22 +162,24 @@ def behavior_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pv_uv(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
-    return hourly_page_views(valid_behavior(read_behavior_topic(spark, tables_dir)))
+    return hourly_page_views(decoded_table(read_behavior_topic(spark, tables_dir), ["user_id", "rowtime"]))
 
 
 def category_sales_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
-    return hourly_category_volume(valid_behavior(read_behavior_topic(spark, tables_dir)))
+    return hourly_category_volume(decoded_table(read_behavior_topic(spark, tables_dir), ["category_id", "rowtime"]))
 
 
 def hourly_behavior_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
-    return hourly_behavior_counts_of(valid_behavior(read_behavior_topic(spark, tables_dir)))
+    return hourly_behavior_counts_of(
+        decoded_table(read_behavior_topic(spark, tables_dir), ["behavior", "user_id", "rowtime"])
+    )
 
 
 def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
-    return user_sessions_of(valid_behavior(read_behavior_topic(spark, tables_dir)))
+    return user_sessions_of(decoded_table(read_behavior_topic(spark, tables_dir), ["user_id", "item_id", "rowtime"]))
 
 
 def behavior_publish(spark: SparkSession, tables_dir: str) -> DataFrame:

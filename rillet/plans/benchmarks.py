@@ -66,8 +66,7 @@ def over_means(rows: DataFrame) -> DataFrame:
 
 def stream_hourly_mean(stream: DataFrame, delay: str = "60 seconds") -> DataFrame:
     """Mean of id per num and hour on a stream, by the user aggregate in keyed state."""
-    windowed = stream.withWatermark("rowtime", delay).select("id", "num", F.window("rowtime", "1 hour").alias("w"))
-    return window_aggregate(windowed, ["num"], "w", "value", MeanValue(), ["id"])
+    return window_aggregate(stream.withWatermark("rowtime", delay), ["num"], "rowtime", "1 hour", "value", MeanValue(), ["id"])
 
 
 def stream_trailing_mean(stream: DataFrame) -> DataFrame:

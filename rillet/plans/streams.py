@@ -23,7 +23,8 @@ from rillet.streaming.stateful import (
     Frame,
     Reduce,
     UseAggregator,
-    first_occurrences,
+    first_occurrence_updates,
+    only_new_keys,
     over_event_time,
     sliding_count_windows,
     tumbling_count_windows,
@@ -51,8 +52,9 @@ def pair_streams(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
 # Builders (streaming DataFrame in, streaming DataFrame out)
 
 
-def distinct_pairs_stream(orders: DataFrame) -> DataFrame:
-    return first_occurrences(orders, ["a", "b"], "seq")
+def distinct_pair_updates(orders: DataFrame) -> DataFrame:
+    """Update-mode aggregate of (a, b) pairs; ``only_new_keys`` keeps each pair's first emission."""
+    return first_occurrence_updates(orders, ["a", "b"], "seq")
 
 
 def hourly_max_stream(orders: DataFrame) -> DataFrame:
@@ -115,8 +117,17 @@ def over_stream(orders: DataFrame, frame: Frame) -> DataFrame:
 
 
 def stream_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct (a, b) once, when first seen, with the smallest seq of that arrival."""
     _start(spark)
-    return stream_to_table(distinct_pairs_stream(order_stream(spark, tables_dir)), "stream-distinct")
+    folder = run_folder(spark, "stream-distinct")
+    updates = distinct_pair_updates(order_stream(spark, tables_dir))
+    run_available(
+        updates,
+        f"{folder}/checkpoint",
+        output_mode="update",
+        foreach_batch=lambda batch, batch_id: append_batch(only_new_keys(batch), batch_id, f"{folder}/pairs"),
+    )
+    return spark.read.parquet(f"{folder}/pairs").select("a", "b", "first_seq")
 
 
 def stream_union_all(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,11 +251,8 @@ def _declare_order_stream(spark: SparkSession, tables_dir: str, delay: str) -> D
 def stream_udaf_tumble_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User-aggregate mean of b per account and hour on a SQL-declared stream (60-minute watermark)."""
     _start(spark)
-    # Only the window column carries event time into the keyed state operator.
-    orders = _declare_order_stream(spark, tables_dir, "60 MINUTES").select(
-        "a", "b", F.window("rowtime", "1 hour").alias("w")
-    )
-    means = window_aggregate(orders, ["a"], "w", "value", MeanValue(), ["b"])
+    orders = _declare_order_stream(spark, tables_dir, "60 MINUTES")
+    means = window_aggregate(orders, ["a"], "rowtime", "1 hour", "value", MeanValue(), ["b"])
     return stream_to_table(means, "stream-udaf-tumble")
 
 

@@ -29,14 +29,23 @@ def read_topic_dump(
     file_glob: str = "*.parquet",
     stream: bool = False,
     max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Read a topic dump (Parquet files with the record columns) as a table or stream.
 
     As a stream, files are picked up in modification order; every file is read once
-    and the progress is kept in the query's checkpoint.
+    and the progress is kept in the query's checkpoint. In batch, a dump that splits
+    into fewer input partitions than ``min_partitions`` (default: the cluster's
+    default parallelism) -- one file of one row group, say -- is spread round-robin
+    first, so decoding is not left to a single task; dumps of many files are read
+    as they split.
     """
     if not stream:
-        return spark.read.option("pathGlobFilter", file_glob).parquet(folder)
+        df = spark.read.option("pathGlobFilter", file_glob).parquet(folder)
+        wanted = min_partitions or spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < wanted:
+            df = df.repartition(wanted)
+        return df
     reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -76,33 +85,35 @@ def decode_json_messages(
     A message is valid when it is a JSON object holding every field and the time
     field is an ISO-8601 date-time text. Field values that are JSON numbers come
     back as their text; strings are kept exactly.
+
+    Each value is parsed once, into a text map, inside a generator: filters on the
+    decoded fields then cannot be pushed below the parse and re-run it per test.
     """
     text = F.col("value").cast("string")
-    schema = ", ".join(f"`{f}` STRING" for f in fields)
-    out = records.select(
+    parsed = records.select(
         "partition",
         "offset",
         F.col("timestamp").alias("arrival"),
         text.alias("value"),
-        F.from_json(text, schema).alias("_msg"),
+        F.inline(F.array(F.struct(F.from_json(text, "MAP<STRING, STRING>").alias("_msg")))),
     )
-    ts_text = F.col("_msg")[time_field]
-    keys = F.json_object_keys(F.col("value"))
+    msg = F.col("_msg")
     has_all = F.lit(True)
     for f in fields:
-        has_all = has_all & F.array_contains(keys, f)
-    instant = F.when(ts_text.rlike(ISO_INSTANT_PATTERN), F.expr(f"try_cast(`_msg`.`{time_field}` AS TIMESTAMP)"))
+        has_all = has_all & F.map_contains_key(msg, f)
+    ts_text = F.element_at(msg, F.lit(time_field))
+    instant = F.when(ts_text.rlike(ISO_INSTANT_PATTERN), ts_text.try_cast("timestamp"))
     reason = (
         F.when(F.col("value").isNull(), F.lit("tombstone"))
-        .when(keys.isNull(), F.lit("not a JSON object"))
+        .when(msg.isNull(), F.lit("not a JSON object"))
         .when(~has_all, F.lit("missing field"))
-        .when(ts_text.isNull(), F.lit("time is null or not text"))
-        .when(instant.isNull(), F.lit("time is not an ISO-8601 date-time"))
+        .when(ts_text.isNull(), F.lit("time is null"))
+        .when(instant.isNull(), F.lit("time is not an ISO-8601 date-time text"))
     )
     cols = [F.col("partition"), F.col("offset")]
-    cols += [F.col("_msg")[f].alias(f) for f in fields if f != time_field]
+    cols += [F.element_at(msg, F.lit(f)).alias(f) for f in fields if f != time_field]
     cols += [instant.alias(time_column), F.col("arrival"), F.col("value"), reason.alias("reason")]
-    return out.select(*cols)
+    return parsed.select(*cols)
 
 
 def encode_json(columns: Sequence[str | Column]) -> Column:
