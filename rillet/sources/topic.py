@@ -41,12 +41,16 @@ def read_topic_dump(
     as they split.
     """
     if not stream:
-        df = spark.read.option("pathGlobFilter", file_glob).parquet(folder)
+        df = spark.read.option("pathGlobFilter", file_glob).option("recursiveFileLookup", "true").parquet(folder)
         wanted = min_partitions or spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < wanted:
             df = df.repartition(wanted)
         return df
-    reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = (
+        spark.readStream.schema(TOPIC_RECORD_SCHEMA)
+        .option("pathGlobFilter", file_glob)
+        .option("recursiveFileLookup", "true")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

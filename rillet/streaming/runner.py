@@ -8,11 +8,12 @@ the source limits allow, then stops: the way to run a stream as a job.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillet.session import run_folder
+from rillet.session import local_path, run_folder
 
 
 def prepare_streaming(spark: SparkSession, shuffle_partitions: int | None = None) -> None:
@@ -28,15 +29,25 @@ def read_table_stream(
     name: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet`` (or a folder of such files) as a stream.
+    """Read table ``name`` of ``tables_dir`` as a stream.
 
+    The table is either the file ``<tables_dir>/<name>.parquet`` or a folder
+    ``<tables_dir>/<name>/`` whose Parquet files arrive over time (oldest first).
     The schema is taken from the table itself, so the stream never infers.
     """
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    base = tables_dir.rstrip("/")
+    folder = local_path(f"{base}/{name}")
+    if folder is not None and os.path.isdir(folder):
+        schema = spark.read.parquet(f"{base}/{name}").schema
+        reader = spark.readStream.schema(schema)
+        target = f"{base}/{name}"
+    else:
+        schema = spark.read.parquet(f"{base}/{name}.parquet").schema
+        reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+        target = base
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    return reader.parquet(target)
 
 
 def read_folder_stream(
