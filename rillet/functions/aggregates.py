@@ -55,18 +55,28 @@ class Aggregator:
 
     def accumulate_groups(self, grouped, columns: Sequence[str]) -> pd.DataFrame:
         """State per group of a pandas ``groupby`` (indexed by the group keys)."""
-        rows = {key: self.accumulate([part[c] for c in columns]) for key, part in grouped}
-        return pd.DataFrame.from_dict(rows, orient="index", columns=self.state_names())
+        return _per_group(grouped, lambda part: self.accumulate([part[c] for c in columns]), self.state_names())
 
     def merge_groups(self, grouped) -> pd.DataFrame:
         """One state per group from a ``groupby`` over state rows."""
-        rows = {key: self.merge(part) for key, part in grouped}
-        return pd.DataFrame.from_dict(rows, orient="index", columns=self.state_names())
+        return _per_group(grouped, self.merge, self.state_names())
 
     def finish_all(self, states: pd.DataFrame) -> list:
         return [self.finish(tuple(r)) for r in states[self.state_names()].itertuples(index=False)]
 
 
+def _per_group(grouped, fn, names: list[str]) -> pd.DataFrame:
+    keys, values = [], []
+    for key, part in grouped:
+        keys.append(key)
+        values.append(fn(part))
+    if keys and isinstance(keys[0], tuple):
+        index = pd.MultiIndex.from_tuples(keys) if len(keys[0]) > 1 else pd.Index([k[0] for k in keys])
+    else:
+        index = pd.Index(keys)
+    return pd.DataFrame(values, index=index, columns=names)
+
+
 class CountRows(Aggregator):
     """Number of rows, NULL inputs included."""
 
@@ -189,6 +199,18 @@ class WeightedAvg(Aggregator):
     def merge(self, states):
         return (int(states["num"].sum()), int(states["den"].sum()))
 
+    def accumulate_groups(self, grouped, columns):
+        v, w = columns
+        frame = grouped.obj
+        ok = frame[v].notna() & frame[w].notna()
+        vv = frame[v].where(ok, 0).astype("int64")
+        ww = frame[w].where(ok, 0).astype("int64")
+        parts = frame.assign(num=vv * ww, den=ww).groupby(grouped.keys, dropna=False, sort=False)
+        return parts[["num", "den"]].sum()
+
+    def merge_groups(self, grouped):
+        return grouped[["num", "den"]].sum()
+
     def finish(self, state):
         num, den = state
         if den == 0:
@@ -202,10 +224,17 @@ def _state_fields(agg: Aggregator, prefix: str) -> list[T.StructField]:
     return [T.StructField(f"{prefix}{f.name}", f.dataType, True) for f in schema.fields]
 
 
-def _none_keys(frame: pd.DataFrame, keys: Sequence[str]) -> pd.DataFrame:
-    for k in keys:
-        if frame[k].dtype == object:
-            frame[k] = frame[k].where(frame[k].notna(), None)
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
+def _restore_keys(frame: pd.DataFrame, key_fields: Sequence[T.StructField]) -> pd.DataFrame:
+    """Group keys as Arrow can take them back: NULL keys come out of pandas as NaN."""
+    for f in key_fields:
+        col = frame[f.name]
+        if isinstance(f.dataType, _INTEGRAL):
+            frame[f.name] = col.astype("Int64")
+        else:
+            frame[f.name] = col.astype(object).where(col.notna(), None)
     return frame
 
 
@@ -257,7 +286,7 @@ def aggregate_by(
             out = pd.concat(parts, axis=1)
             out.index.names = grouping
             out = out.reset_index()
-            yield _none_keys(out[[f.name for f in partial_fields]], keys)
+            yield _restore_keys(out[[f.name for f in partial_fields]].copy(), key_fields)
 
     def finals(batches):
         frames = [b for b in batches if len(b)]
@@ -278,7 +307,7 @@ def aggregate_by(
             result = col.to_frame() if result is None else result.join(col)
         result = result.reset_index()
         del grouped
-        yield _none_keys(result[[f.name for f in out_fields]], keys)
+        yield _restore_keys(result[[f.name for f in out_fields]].copy(), key_fields)
 
     staged = df.select(*keys, *inputs)
     partial = staged.mapInPandas(partials, partial_schema)

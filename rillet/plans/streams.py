@@ -44,8 +44,13 @@ def order_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: in
     return read_table_stream(spark, tables_dir, "order_feed", max_files_per_trigger)
 
 
-def pair_streams(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table_stream(spark, tables_dir, "left_rows"), read_table_stream(spark, tables_dir, "right_rows")
+def pair_streams(
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    return (
+        read_table_stream(spark, tables_dir, "left_rows", max_files_per_trigger),
+        read_table_stream(spark, tables_dir, "right_rows", max_files_per_trigger),
+    )
 
 
 # ---------------------------------------------------------------------------
@@ -116,11 +121,11 @@ def over_stream(orders: DataFrame, frame: Frame) -> DataFrame:
 # Jobs of (spark, tables_dir)
 
 
-def stream_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_distinct(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Each distinct (a, b) once, when first seen, with the smallest seq of that arrival."""
     _start(spark)
     folder = run_folder(spark, "stream-distinct")
-    updates = distinct_pair_updates(order_stream(spark, tables_dir))
+    updates = distinct_pair_updates(order_stream(spark, tables_dir, files_per_batch))
     run_available(
         updates,
         f"{folder}/checkpoint",
@@ -130,89 +135,91 @@ def stream_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/pairs").select("a", "b", "first_seq")
 
 
-def stream_union_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_union_all(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     _start(spark)
-    left, right = pair_streams(spark, tables_dir)
+    left, right = pair_streams(spark, tables_dir, files_per_batch)
     return stream_to_table(rel.union_all(left, right), "stream-union-all")
 
 
-def stream_inner_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_inner_join(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     _start(spark)
-    left, right = pair_streams(spark, tables_dir)
+    left, right = pair_streams(spark, tables_dir, files_per_batch)
     joined = left.join(right, left["a"] == right["d"], "inner").select(left["a"], left["b"], right["e"])
     return stream_to_table(joined, "stream-inner-join")
 
 
-def _outer(spark: SparkSession, tables_dir: str, how: str) -> DataFrame:
+def _outer(spark: SparkSession, tables_dir: str, how: str, files_per_batch: int | None = None) -> DataFrame:
     _start(spark)
-    left, right = pair_streams(spark, tables_dir)
+    left, right = pair_streams(spark, tables_dir, files_per_batch)
     log = outer_join_changelog(left, right, "a", "d", ["a", "b"], ["e"], how)
     return stream_to_table(log, f"stream-{how}-outer-join")
 
 
-def stream_left_outer_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _outer(spark, tables_dir, "left")
+def stream_left_outer_join(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    return _outer(spark, tables_dir, "left", files_per_batch)
 
 
-def stream_right_outer_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _outer(spark, tables_dir, "right")
+def stream_right_outer_join(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    return _outer(spark, tables_dir, "right", files_per_batch)
 
 
-def stream_full_outer_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _outer(spark, tables_dir, "full")
+def stream_full_outer_join(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    return _outer(spark, tables_dir, "full", files_per_batch)
 
 
-def stream_in_subquery(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_in_subquery(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     _start(spark)
-    left, right = pair_streams(spark, tables_dir)
+    left, right = pair_streams(spark, tables_dir, files_per_batch)
     return stream_to_table(semi_join_stream(left, right, "a", "d").select("b", "c"), "stream-in-subquery")
 
 
-def stream_tumble_time_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_tumble_time_window(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     _start(spark)
-    return stream_to_table(hourly_max_stream(order_stream(spark, tables_dir)), "stream-tumble")
+    return stream_to_table(hourly_max_stream(order_stream(spark, tables_dir, files_per_batch)), "stream-tumble")
 
 
-def stream_slide_time_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_slide_time_window(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     _start(spark)
-    return stream_to_table(sliding_max_stream(order_stream(spark, tables_dir)), "stream-slide")
+    return stream_to_table(sliding_max_stream(order_stream(spark, tables_dir, files_per_batch)), "stream-slide")
 
 
-def stream_session_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_session_window(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     _start(spark)
-    return stream_to_table(session_max_stream(order_stream(spark, tables_dir)), "stream-session")
+    return stream_to_table(session_max_stream(order_stream(spark, tables_dir, files_per_batch)), "stream-session")
 
 
-def stream_tumble_count_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_tumble_count_window(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     _start(spark)
-    return stream_to_table(pairwise_max_stream(order_stream(spark, tables_dir)), "stream-count-tumble")
+    return stream_to_table(pairwise_max_stream(order_stream(spark, tables_dir, files_per_batch)), "stream-count-tumble")
 
 
-def stream_slide_count_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_slide_count_window(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     _start(spark)
-    return stream_to_table(last_two_max_stream(order_stream(spark, tables_dir)), "stream-count-slide")
+    return stream_to_table(last_two_max_stream(order_stream(spark, tables_dir, files_per_batch)), "stream-count-slide")
 
 
-def stream_over_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_over_range(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     _start(spark)
-    return stream_to_table(over_stream(order_stream(spark, tables_dir), Frame("range", 30 * MINUTE_US)), "stream-over-range")
+    return stream_to_table(over_stream(order_stream(spark, tables_dir, files_per_batch), Frame("range", 30 * MINUTE_US)), "stream-over-range")
 
 
-def stream_over_unbounded(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_over_unbounded(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     _start(spark)
-    return stream_to_table(over_stream(order_stream(spark, tables_dir), Frame("unbounded")), "stream-over-unbounded")
+    return stream_to_table(over_stream(order_stream(spark, tables_dir, files_per_batch), Frame("unbounded")), "stream-over-unbounded")
 
 
-def stream_over_rows(spark: SparkSession, tables_dir: str, rows: int = 2) -> DataFrame:
+def stream_over_rows(
+    spark: SparkSession, tables_dir: str, files_per_batch: int | None = None, rows: int = 2
+) -> DataFrame:
     _start(spark)
-    return stream_to_table(over_stream(order_stream(spark, tables_dir), Frame("rows", rows - 1)), "stream-over-rows")
+    return stream_to_table(over_stream(order_stream(spark, tables_dir, files_per_batch), Frame("rows", rows - 1)), "stream-over-rows")
 
 
-def order_window_distinct_max(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_window_distinct_max(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Closed 30-minute windows appended as documents whose ids derive from (a, window start)."""
     _start(spark)
     folder = run_folder(spark, "window-distinct-max")
-    docs = half_hour_distinct_max_stream(order_stream(spark, tables_dir)).withColumn(
+    docs = half_hour_distinct_max_stream(order_stream(spark, tables_dir, files_per_batch)).withColumn(
         "id", document_id(["a", F.date_format("window_start", "yyyy-MM-dd'T'HH:mm:ss")])
     )
     run_available(
@@ -224,11 +231,13 @@ def order_window_distinct_max(spark: SparkSession, tables_dir: str) -> DataFrame
     return stored.select("a", "window_start", "window_end", "d")
 
 
-def order_sum_upsert(spark: SparkSession, tables_dir: str, ignore_sink_errors: bool = False) -> DataFrame:
+def order_sum_upsert(
+    spark: SparkSession, tables_dir: str, files_per_batch: int | None = None, ignore_sink_errors: bool = False
+) -> DataFrame:
     """Running sum of b per account, cast to text in SQL, upserted as one document per account."""
     _start(spark)
     folder = run_folder(spark, "order-sum-upsert")
-    sums = order_stream(spark, tables_dir).groupBy("a").agg(F.sum("b").cast("bigint").alias("d"))
+    sums = order_stream(spark, tables_dir, files_per_batch).groupBy("a").agg(F.sum("b").cast("bigint").alias("d"))
     sums.createOrReplaceTempView("order_sums")
     docs = spark.sql(
         "SELECT coalesce(a, 'null') AS id, a, CAST(d AS STRING) AS b FROM order_sums"
