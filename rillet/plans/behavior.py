@@ -182,6 +182,12 @@ def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_sessions_of(decoded_table(read_behavior_topic(spark, tables_dir), ["user_id", "item_id", "rowtime"]))
 
 
+def behavior_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invalid messages of the topic with partition, offset, raw value and the reason."""
+    prepare(spark)
+    return quarantined_behavior(read_behavior_topic(spark, tables_dir))
+
+
 def behavior_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     return behavior_records(valid_behavior(read_behavior_topic(spark, tables_dir)))

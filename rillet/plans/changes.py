@@ -48,6 +48,10 @@ def changelog_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for tests.
+OVER_WITHDRAWN_ROWS_SQL = """
+SELECT a, b, c, sum(CASE WHEN is_add THEN 1 ELSE -1 END)::BIGINT AS copies
+FROM order_changes GROUP BY a, b, c HAVING sum(CASE WHEN is_add THEN 1 ELSE -1 END) < 0
+"""
 CURRENT_ROWS_SQL = """
 SELECT a, b, c, sum(CASE WHEN is_add THEN 1 ELSE -1 END)::BIGINT AS copies
 FROM order_changes GROUP BY a, b, c HAVING sum(CASE WHEN is_add THEN 1 ELSE -1 END) > 0
