@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.strings import shard_bucket
+from rillet.operators.sessions import sessions
 from rillet.operators.windows import closed_before
 from rillet.session import prepare
 from rillet.sources.topic import decode_json_messages, encode_json, read_topic_dump
@@ -109,28 +110,21 @@ def hourly_behavior_counts_of(messages: DataFrame) -> DataFrame:
 def user_sessions_of(messages: DataFrame, gap: str = "10 minutes") -> DataFrame:
     """Closed per-user sessions split by more than ``gap`` of inactivity.
 
-    ``session_window`` shuffles on user_id and merges each user's rows in time order
-    inside one task. The closing test reads the session's last row time (an
-    aggregate), not the session end column: a predicate on the session window would
-    be pushed below the aggregation, where each row still carries its own unmerged
-    session. The cutoff is taken over all valid messages, with or without a user.
+    Sessions are built in hourly buckets per user and chained across bucket edges
+    (``rillet.operators.sessions``), and distinct items are counted through
+    (user, session, item) rows, so the crawler user is spread over many tasks. The
+    cutoff is taken over all valid messages, with or without a user.
     """
     cutoff = closed_before(messages, "rowtime", WATERMARK_DELAY)
-    sessions = (
-        messages.where(F.col("user_id").isNotNull())
-        .groupBy("user_id", F.session_window("rowtime", gap).alias("s"))
-        .agg(
-            F.count(F.lit(1)).alias("events"),
-            F.count_distinct("item_id").alias("items"),
-            F.max("rowtime").alias("_last"),
-        )
+    per_user = sessions(
+        messages.where(F.col("user_id").isNotNull()),
+        ["user_id"],
+        "rowtime",
+        gap,
+        distinct_counts={"items": "item_id"},
     )
-    return sessions.where(F.col("_last") + F.expr(f"INTERVAL {gap}") <= cutoff).select(
-        "user_id",
-        F.col("s.start").alias("session_start"),
-        F.col("s.end").alias("session_end"),
-        "events",
-        "items",
+    return per_user.where(F.col("session_end") <= cutoff).select(
+        "user_id", "session_start", "session_end", "events", "items"
     )
 
 

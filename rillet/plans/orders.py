@@ -13,7 +13,9 @@ from pyspark.sql import types as T
 
 from rillet.functions.aggregates import CountRows, MaxAdd, MeanValue, aggregate_by
 from rillet.operators import columns as colops
+from rillet.operators.frames import frame_means
 from rillet.operators.ordering import page, with_positions
+from rillet.operators.sessions import sessions
 from rillet.operators.windows import full_count_windows_by_position, window_rowtime
 from rillet.session import prepare, read_table, run_folder
 from rillet.sources.csv_text import csv_lines
@@ -216,14 +218,14 @@ def slide_time_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-account sessions split by more than 10 minutes of inactivity, with their total."""
+    """Per-account sessions split by more than 10 minutes of inactivity, with their total.
+
+    Sessionized in hourly buckets per account and chained across bucket edges, so a
+    hot account is spread over many tasks.
+    """
     prepare(spark)
-    return (
-        read_orders(spark, tables_dir)
-        .groupBy("a", F.session_window("rowtime", "10 minutes").alias("s"))
-        .agg(F.sum("b").cast("bigint").alias("d"))
-        .select("a", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "d")
-    )
+    out = sessions(read_orders(spark, tables_dir), ["a"], "rowtime", "10 minutes", sums={"d": "b"})
+    return out.select("a", "session_start", "session_end", F.col("d").cast("bigint").alias("d"))
 
 
 def tumble_count_window(spark: SparkSession, tables_dir: str, size: int = 2) -> DataFrame:
@@ -294,8 +296,14 @@ def over_frame_means(df: DataFrame) -> DataFrame:
 
 
 def order_over_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order, the average amount of its account over eight ROWS and RANGE frames.
+
+    Computed per (account, hour) with ``rillet.operators.frames.frame_means``, so a
+    hot account is spread over its hours; ``over_frame_means`` is the same result
+    with window functions partitioned by account.
+    """
     prepare(spark)
-    return over_frame_means(read_orders(spark, tables_dir))
+    return frame_means(read_orders(spark, tables_dir), "a", "rowtime", "seq", "b")
 
 
 # ---------------------------------------------------------------------------

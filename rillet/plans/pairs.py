@@ -22,7 +22,7 @@ def read_pair(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFram
 def _joined(spark: SparkSession, tables_dir: str, how: str) -> DataFrame:
     prepare(spark)
     left, right = read_pair(spark, tables_dir)
-    return rel.equi_join(left, right, "a", "d", how).select(left["a"], left["b"], right["e"])
+    return rel.padded_join(left, right, "a", "d", how, ["a", "b"], ["e"])
 
 
 def inner_join(spark: SparkSession, tables_dir: str) -> DataFrame:

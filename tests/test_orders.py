@@ -97,3 +97,27 @@ def test_csv_round_trip(spark, tmp_path):
     back = read_csv(spark, str(tmp_path / "csv"), ORDER_FILE_SCHEMA)
     want = orders.withColumn("a", F.when(F.col("a") != "", F.col("a")))
     assert_same_rows(back.toPandas(), want.toPandas())
+
+
+@pytest.mark.parametrize("folder", SMALL)
+def test_bucketed_frames_equal_key_partitioned_windows(spark, folder):
+    from rillet.operators.frames import frame_means
+
+    orders = O.read_orders(spark, folder)
+    bucketed = frame_means(orders, "a", "rowtime", "seq", "b", bucket="30 minutes")
+    assert_same_rows(bucketed.toPandas(), O.over_frame_means(orders).toPandas())
+
+
+@pytest.mark.parametrize("folder", SMALL)
+def test_bucketed_sessions_equal_native_sessions(spark, folder):
+    from rillet.operators.sessions import sessions
+
+    orders = O.read_orders(spark, folder)
+    native = (
+        orders.groupBy("a", F.session_window("rowtime", "10 minutes").alias("s"))
+        .agg(F.sum("b").alias("d"), F.count_distinct("c").alias("k"))
+        .select("a", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "d", "k")
+    )
+    for bucket in ["10 minutes", "2 hours"]:
+        ours = sessions(orders, ["a"], "rowtime", "10 minutes", sums={"d": "b"}, distinct_counts={"k": "c"}, bucket=bucket)
+        assert_same_rows(ours.select("a", "session_start", "session_end", "d", "k").toPandas(), native.toPandas())
