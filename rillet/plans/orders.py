@@ -108,6 +108,11 @@ def sampled_print(spark: SparkSession, tables_dir: str, every: int = 100_000) ->
     return every_nth(read_orders(spark, tables_dir), every)
 
 
+def print_sampled_orders(spark: SparkSession, tables_dir: str, every: int = 100_000) -> None:
+    """Print one order in every ``every`` (in arrival order) for progress checks."""
+    print_rows(sampled_print(spark, tables_dir, every))
+
+
 def print_rows(df: DataFrame) -> None:
     """Print rows to the standard output of the executors holding them, as a print sink does."""
 

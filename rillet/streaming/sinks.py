@@ -35,6 +35,21 @@ def append_batch(batch: DataFrame, batch_id: int, folder: str) -> None:
     batch.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
 
+def print_sample_batch(batch: DataFrame, batch_id: int, every: int, keys: Sequence[str]) -> None:
+    """A print sink: about one row in ``every`` of each micro-batch, chosen by a hash of ``keys``.
+
+    The sample is printed by the executors that hold the rows (their standard
+    output), so nothing is gathered on the driver.
+    """
+    sample = batch.where(F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(every)) == 0)
+
+    def emit(rows):
+        for row in rows:
+            print(f"[batch {batch_id}] " + ",".join("" if v is None else str(v) for v in row))
+
+    sample.foreachPartition(emit)
+
+
 class KeyedTable:
     """A Parquet table holding the latest row per key, updated by micro-batches.
 
