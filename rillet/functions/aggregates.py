@@ -335,6 +335,12 @@ def weighted_avg(value: Column, weight: Column) -> Column:
     return F.when(den != 0, truncated_div(num, den))
 
 
+@F.pandas_udf(T.FloatType())
+def mean_udaf(values: pd.Series) -> float | None:
+    """Mean of the non-null values as a 32-bit float, as a vectorised aggregate (groups and OVER frames)."""
+    return MeanValue().finish(MeanValue().accumulate([values]))
+
+
 def register_aggregates(spark: SparkSession) -> None:
     """Register vectorised aggregates under SQL names (whole-group pandas form)."""
 
@@ -342,10 +348,6 @@ def register_aggregates(spark: SparkSession) -> None:
     def weighted_avg_udaf(points: pd.Series, level: pd.Series) -> int | None:
         return WeightedAvg().finish(WeightedAvg().accumulate([points, level]))
 
-    @F.pandas_udf("float")
-    def mean_udaf(values: pd.Series) -> float | None:
-        return MeanValue().finish(MeanValue().accumulate([values]))
-
     @F.pandas_udf("int")
     def max_add_udaf(b: pd.Series, c: pd.Series) -> int | None:
         return MaxAdd().finish(MaxAdd().accumulate([b, c]))

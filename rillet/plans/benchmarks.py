@@ -64,6 +64,32 @@ def over_means(rows: DataFrame) -> DataFrame:
     )
 
 
+def udaf_over_means(rows: DataFrame) -> DataFrame:
+    """The OVER-frame means of ``over_means`` computed by a vectorised (pandas) user aggregate.
+
+    Spark calls the aggregate once per frame, so moving frames cost one Python call
+    per row: this is the slow path the native form avoids, kept to compare them.
+    """
+    from rillet.functions.aggregates import mean_udaf
+
+    rows_w = Window.partitionBy("num").orderBy("rowtime", "id")
+    rng = Window.partitionBy("num").orderBy(F.unix_micros("rowtime"))
+    minutes20 = 20 * 60_000_000
+    m = mean_udaf(F.col("id"))
+    return rows.select(
+        "id",
+        "num",
+        "rowtime",
+        m.over(Window.partitionBy("num")).alias("rows_whole"),
+        m.over(rows_w.rowsBetween(Window.unboundedPreceding, 0)).alias("rows_running"),
+        m.over(rows_w.rowsBetween(-1, Window.unboundedFollowing)).alias("rows_remaining"),
+        m.over(rows_w.rowsBetween(-1, 0)).alias("rows_sliding"),
+        m.over(rng.rangeBetween(Window.unboundedPreceding, 0)).alias("range_running"),
+        m.over(rng.rangeBetween(-minutes20, Window.unboundedFollowing)).alias("range_remaining"),
+        m.over(rng.rangeBetween(-minutes20, 0)).alias("range_trailing"),
+    )
+
+
 def stream_hourly_mean(stream: DataFrame, delay: str = "60 seconds") -> DataFrame:
     """Mean of id per num and hour on a stream, by the user aggregate in keyed state."""
     return window_aggregate(stream.withWatermark("rowtime", delay), ["num"], "rowtime", "1 hour", "value", MeanValue(), ["id"])
