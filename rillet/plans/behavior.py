@@ -182,6 +182,13 @@ def behavior_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantined_behavior(read_behavior_topic(spark, tables_dir))
 
 
+def uncategorised_behavior(messages: DataFrame) -> DataFrame:
+    """Valid messages left out of the category report: category_id is not an integer."""
+    return messages.where(shard_bucket(F.col("category_id"), 10).isNull()).select(
+        "partition", "offset", "category_id", F.lit("category_id is not an integer").alias("reason")
+    )
+
+
 def behavior_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     return behavior_records(valid_behavior(read_behavior_topic(spark, tables_dir)))

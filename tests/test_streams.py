@@ -205,3 +205,40 @@ def test_behaviour_report_stream_in_one_increment_equals_batch(spark, tmp_path,
     table = BS.run_report(spark, report, records, str(tmp_path / "t"), str(tmp_path / "ck"))
     batch = getattr(B, report)(spark, folder)
     assert_same_rows(table.read(spark, build(BS.stream_messages(records)).schema).select(*batch.columns).toPandas(), batch.toPandas())
+
+
+def test_decode_job_keeps_every_valid_message_once(spark, tmp_path):
+    folder = tables("sf0.001")
+    src = str(tmp_path / "topic")
+    stage(f"{folder}/user_behavior.parquet", src, 3, ["timestamp", "partition", "offset"])
+    records = read_topic_dump(spark, src, stream=True, max_files_per_trigger=1)
+    BS.run_decode(spark, records, str(tmp_path / "valid"), str(tmp_path / "bad"), str(tmp_path / "ck"))
+    cols = B.MESSAGE_COLUMNS
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "valid")).select(*cols).toPandas(),
+        B.behavior_decode(spark, folder).select(*cols).toPandas(),
+    )
+    bad = spark.read.parquet(str(tmp_path / "bad"))
+    want_bad = B.quarantined_behavior(spark.read.parquet(f"{folder}/user_behavior.parquet"))
+    assert bad.select("partition", "offset").distinct().count() == want_bad.count()
+
+
+def test_uncategorised_messages(spark):
+    messages = B.behavior_decode(spark, SMALL[1])
+    bad = B.uncategorised_behavior(messages)
+    from rillet.functions.strings import shard_bucket
+
+    assert bad.count() == messages.where(shard_bucket(F.col("category_id")).isNull()).count()
+
+
+def test_category_report_quarantines(spark, tmp_path):
+    folder = tables("sf0.001")
+    records = read_topic_dump(spark, folder, "user_behavior.parquet", stream=True)
+    BS.run_report(
+        spark, "category_sales_volume", records, str(tmp_path / "t"), str(tmp_path / "ck"), quarantine_folder=str(tmp_path / "q")
+    )
+    raw = spark.read.parquet(f"{folder}/user_behavior.parquet")
+    invalid = spark.read.parquet(str(tmp_path / "q" / "invalid"))
+    assert invalid.select("partition", "offset").distinct().count() == B.quarantined_behavior(raw).count()
+    uncategorised = spark.read.parquet(str(tmp_path / "q" / "category"))
+    assert uncategorised.count() == B.uncategorised_behavior(B.behavior_decode(spark, folder)).count()
