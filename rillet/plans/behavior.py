@@ -194,6 +194,13 @@ def behavior_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behavior_records(valid_behavior(read_behavior_topic(spark, tables_dir)))
 
 
+def publish_behavior(spark: SparkSession, tables_dir: str, folder: str, partitions: int = 10) -> None:
+    """Publish the decoded messages to a topic folder, keyed by user id, in the record layout."""
+    from rillet.sources.topic import write_topic_records
+
+    write_topic_records(behavior_publish(spark, tables_dir), folder, "user_behavior", partitions)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw topic table, for tests.
 

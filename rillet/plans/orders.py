@@ -370,6 +370,13 @@ def order_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_lines(read_orders(spark, tables_dir), ORDER_COLUMNS)
 
 
+def export_orders_csv(spark: SparkSession, tables_dir: str, folder: str) -> None:
+    """Write the order table as headerless CSV files into ``folder``, replacing earlier output."""
+    from rillet.sources.csv_text import write_csv_lines
+
+    write_csv_lines(order_csv_export(spark, tables_dir), folder)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for tests.
 

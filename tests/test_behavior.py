@@ -93,3 +93,18 @@ def test_page_views_equal_behaviour_sums(spark):
     pv = B.pv_uv(spark, folder).select("startTime", "pv")
     per = B.hourly_behavior_counts(spark, folder).groupBy("startTime").agg(F.sum("events").alias("pv"))
     assert_same_rows(per.select("startTime", "pv").toPandas(), pv.toPandas())
+
+
+def test_published_topic_folder_decodes_back(spark, tmp_path):
+    from rillet.sources.topic import read_topic_dump
+
+    folder = SMALL[0]
+    B.publish_behavior(spark, folder, str(tmp_path / "topic"), partitions=4)
+    records = read_topic_dump(spark, str(tmp_path / "topic"))
+    assert set(records.columns) >= {"key", "value", "topic", "partition", "offset", "timestamp", "timestampType"}
+    assert records.select("partition", "offset").distinct().count() == records.count()
+    cols = ["user_id", "item_id", "category_id", "behavior", "rowtime"]
+    back = B.valid_behavior(records, cols).select(*cols)
+    assert_same_rows(back.toPandas(), B.behavior_decode(spark, folder).select(*cols).toPandas())
+    keyed = records.where(F.col("key").isNotNull()).select(F.col("key").cast("string").alias("k"), "value")
+    assert keyed.where(F.get_json_object(F.col("value").cast("string"), "$.user_id") != F.col("k")).count() == 0

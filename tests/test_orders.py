@@ -121,3 +121,22 @@ def test_bucketed_sessions_equal_native_sessions(spark, folder):
     for bucket in ["10 minutes", "2 hours"]:
         ours = sessions(orders, ["a"], "rowtime", "10 minutes", sums={"d": "b"}, distinct_counts={"k": "c"}, bucket=bucket)
         assert_same_rows(ours.select("a", "session_start", "session_end", "d", "k").toPandas(), native.toPandas())
+
+
+def test_sorted_output_reads_back_in_order(spark, tmp_path):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    O.write_in_order(O.order_by(spark, SMALL[0]), str(tmp_path / "sorted"))
+    positions = []
+    for path in sorted(glob.glob(str(tmp_path / "sorted" / "part-*.parquet"))):
+        positions += pq.read_table(path, columns=["pos"]).column("pos").to_pylist()
+    assert positions == list(range(1, len(positions) + 1))
+
+
+def test_export_replaces_earlier_output(spark, tmp_path):
+    folder = str(tmp_path / "csv")
+    O.export_orders_csv(spark, SMALL[0], folder)
+    O.export_orders_csv(spark, SMALL[0], folder)
+    assert spark.read.text(folder).count() == O.read_orders(spark, SMALL[0]).count()
