@@ -6,11 +6,14 @@ append-only: a row with no match yet is emitted padded at once and withdrawn whe
 its first match arrives. ``outer_join_changelog`` produces that change log
 (``is_add`` true adds a row, false withdraws one copy) with keyed state: both sides
 are tagged, unioned and grouped by the join key, and each key keeps its rows of
-each side. NULL keys never match, so their rows are padded without state.
+each side (as plain Python rows, pickled; a key's groups are small, and pandas
+operations would cost more than the rows). NULL keys never match, so their rows
+are padded at once and never stored.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Sequence
 
 import pandas as pd
@@ -19,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from rillet.streaming.stateful import _pack, _unpack, state_schema
 
 
 def semi_join_stream(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
@@ -65,63 +67,56 @@ def outer_join_changelog(
     both = tagged(left, left_key, "L", lfields).unionByName(tagged(right, right_key, "R", rfields))
     out_schema = T.StructType([T.StructField("is_add", T.BooleanType(), False)] + lfields + rfields)
     out_names = [f.name for f in out_schema.fields]
-    lschema = state_schema(T.StructType(lfields))
-    rschema = state_schema(T.StructType(rfields))
+    no_left = (None,) * len(lnames)
+    no_right = (None,) * len(rnames)
 
-    def rows(is_add: bool, lpart: pd.DataFrame | None, rpart: pd.DataFrame | None) -> pd.DataFrame:
-        if lpart is not None and rpart is not None:
-            body = lpart.merge(rpart, how="cross")
-        elif lpart is not None:
-            body = lpart.assign(**{n: None for n in rnames})
-        else:
-            body = rpart.assign(**{n: None for n in lnames})
-        body = body.reindex(columns=lnames + rnames)
-        body.insert(0, "is_add", is_add)
-        return body
+    def values(frame: pd.DataFrame, cols: list[str]) -> list[tuple]:
+        block = frame[cols].astype(object).where(frame[cols].notna(), None)
+        return [tuple(r) for r in block.itertuples(index=False, name=None)]
 
     def fn(key, batches, state):
-        lst, rst = (state.get if state.exists else (None, None))
-        lrows, rrows = _unpack(lst, lschema), _unpack(rst, rschema)
-        new = [b for b in batches if len(b)]
-        new = pd.concat(new, ignore_index=True) if new else pd.DataFrame(columns=["_side"] + lnames + rnames)
-        new_l = new.loc[new["_side"] == "L", lnames].reset_index(drop=True)
-        new_r = new.loc[new["_side"] == "R", rnames].reset_index(drop=True)
-        out = []
-        # New left rows first, then new right rows: one valid arrival order.
-        if len(new_l):
-            if len(rrows):
-                if not len(lrows) and pad_right:
-                    out.append(rows(False, None, rrows))
-                out.append(rows(True, new_l, rrows))
-            elif pad_left:
-                out.append(rows(True, new_l, None))
-            lrows = pd.concat([lrows, new_l], ignore_index=True) if len(lrows) else new_l
-        if len(new_r):
-            if len(lrows):
-                if not len(rrows) and pad_left:
-                    out.append(rows(False, lrows, None))
-                out.append(rows(True, lrows, new_r))
-            elif pad_right:
-                out.append(rows(True, None, new_r))
-            rrows = pd.concat([rrows, new_r], ignore_index=True) if len(rrows) else new_r
-        state.update((_pack(lrows, lschema) if len(lrows) else None, _pack(rrows, rschema) if len(rrows) else None))
+        new_l: list[tuple] = []
+        new_r: list[tuple] = []
+        for pdf in batches:
+            if len(pdf):
+                is_left = pdf["_side"] == "L"
+                new_l += values(pdf[is_left], lnames)
+                new_r += values(pdf[~is_left], rnames)
+        out: list[tuple] = []
+        if pd.isna(key[0]):
+            # NULL keys never match: pad at once, keep nothing.
+            if pad_left:
+                out += [(True, *row, *no_right) for row in new_l]
+            if pad_right:
+                out += [(True, *no_left, *row) for row in new_r]
+        else:
+            lst, rst = (state.get if state.exists else (None, None))
+            lrows = pickle.loads(lst) if lst else []
+            rrows = pickle.loads(rst) if rst else []
+            # New left rows first, then new right rows: one valid arrival order.
+            if new_l:
+                if rrows:
+                    if not lrows and pad_right:
+                        out += [(False, *no_left, *r) for r in rrows]
+                    out += [(True, *l, *r) for l in new_l for r in rrows]
+                elif pad_left:
+                    out += [(True, *l, *no_right) for l in new_l]
+                lrows = lrows + new_l
+            if new_r:
+                if lrows:
+                    if not rrows and pad_left:
+                        out += [(False, *l, *no_right) for l in lrows]
+                    out += [(True, *l, *r) for l in lrows for r in new_r]
+                elif pad_right:
+                    out += [(True, *no_left, *r) for r in new_r]
+                rrows = rrows + new_r
+            state.update(
+                (pickle.dumps(lrows, protocol=4) if lrows else None, pickle.dumps(rrows, protocol=4) if rrows else None)
+            )
         if out:
-            yield pd.concat(out, ignore_index=True)[out_names]
+            yield pd.DataFrame(out, columns=out_names)
 
-    keyed = both.where(F.col("_k").isNotNull()).groupBy("_k").applyInPandasWithState(
+    logged = both.groupBy("_k").applyInPandasWithState(
         fn, out_schema, "lrows BINARY, rrows BINARY", "append", GroupStateTimeout.NoTimeout
     )
-    parts = [keyed]
-    nulls = both.where(F.col("_k").isNull())
-    if pad_left:
-        parts.append(
-            nulls.where(F.col("_side") == "L").select(F.lit(True).alias("is_add"), *lnames, *[F.col(n) for n in rnames])
-        )
-    if pad_right:
-        parts.append(
-            nulls.where(F.col("_side") == "R").select(F.lit(True).alias("is_add"), *lnames, *[F.col(n) for n in rnames])
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.toDF("is_add", *left_cols, *right_cols)
+    return logged.toDF("is_add", *left_cols, *right_cols)
