@@ -25,3 +25,20 @@ def range_rows(
         F.pmod(F.col("id") - 1, F.lit(keys)).cast("int").alias("num"),
         F.timestamp_seconds(F.col("id")).alias("rowtime"),
     )
+
+
+def range_stream(spark: SparkSession, rows_per_batch: int, keys: int, partitions: int | None = None) -> DataFrame:
+    """The same (id, num, rowtime) rows as an unbounded stream, ``rows_per_batch`` per micro-batch.
+
+    Built on Spark's ``rate-micro-batch`` source: ids continue from 1 across
+    micro-batches, so every batch is reproducible from its offsets.
+    """
+    reader = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", str(rows_per_batch))
+    if partitions:
+        reader = reader.option("numPartitions", str(partitions))
+    ids = reader.load().select((F.col("value") + 1).alias("id"))
+    return ids.select(
+        F.col("id"),
+        F.pmod(F.col("id") - 1, F.lit(keys)).cast("int").alias("num"),
+        F.timestamp_seconds(F.col("id")).alias("rowtime"),
+    )

@@ -90,3 +90,14 @@ def test_running_aggregate_takes_rows_back(spark, tmp_path):
     run_available(running, str(tmp_path / "ck"), output_mode="update", foreach_batch=table.upsert)
     got = {r["k"]: r["mean"] for r in table.read(spark).collect()}
     assert got == {"x": 5.0, "y": None, None: 4.0}
+
+
+def test_range_stream_continues_ids_across_runs(spark, tmp_path):
+    from rillet.sources.range_rows import range_stream
+
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    for _ in range(2):
+        run_available(range_stream(spark, 50, 7), ck, sink_path=out)
+    got = spark.read.parquet(out)
+    assert sorted(r["id"] for r in got.collect()) == list(range(1, 101))
+    assert got.where((F.col("id") - 1) % 7 != F.col("num")).count() == 0
