@@ -39,7 +39,7 @@ def ship_package(spark: SparkSession) -> None:
     ``addPyFile``, as ``--py-files`` would; executors that already have it
     installed are unaffected.
     """
-    app = spark.sparkContext.applicationId
+    app = spark.conf.get("spark.app.id", None) or str(id(spark))
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
@@ -55,7 +55,11 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(archive)
+    try:
+        spark.sparkContext.addPyFile(archive)
+    except Exception:
+        # Spark Connect sessions have no SparkContext; they ship code as artifacts.
+        spark.addArtifacts(archive, pyfile=True)
     _SHIPPED.add(app)
 
 
@@ -81,7 +85,10 @@ def _checkpoint_root(spark: SparkSession) -> str:
     # Local sessions without a setting get a private folder of their own.
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    try:
+        spark.sparkContext.setCheckpointDir(root)
+    except Exception:
+        pass  # Spark Connect: the server reads spark.checkpoint.dir
     return root
 
 

@@ -42,9 +42,12 @@ def read_topic_dump(
     """
     if not stream:
         df = spark.read.option("pathGlobFilter", file_glob).option("recursiveFileLookup", "true").parquet(folder)
-        wanted = min_partitions or spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < wanted:
-            df = df.repartition(wanted)
+        try:
+            wanted = min_partitions or spark.sparkContext.defaultParallelism
+            if df.rdd.getNumPartitions() < wanted:
+                df = df.repartition(wanted)
+        except Exception:
+            pass  # no RDD view (Spark Connect): read the dump as it splits
         return df
     reader = (
         spark.readStream.schema(TOPIC_RECORD_SCHEMA)
