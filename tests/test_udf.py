@@ -3,7 +3,7 @@ import sys
 
 import pandas as pd
 import pytest
-from pyspark.sql import Window
+
 from pyspark.sql import functions as F
 
 from conftest import SMALL, assert_same_rows
