@@ -242,3 +242,19 @@ def test_category_report_quarantines(spark, tmp_path):
     assert invalid.select("partition", "offset").distinct().count() == B.quarantined_behavior(raw).count()
     uncategorised = spark.read.parquet(str(tmp_path / "q" / "category"))
     assert uncategorised.count() == B.uncategorised_behavior(B.behavior_decode(spark, folder)).count()
+
+
+def test_report_restart_does_not_double_count(spark, tmp_path):
+    folder = tables("sf0.001")
+    one_run, two_runs = str(tmp_path / "one"), str(tmp_path / "two")
+    stage(f"{folder}/user_behavior.parquet", f"{one_run}/topic", 3, ["timestamp", "partition", "offset"])
+    records = read_topic_dump(spark, f"{one_run}/topic", stream=True, max_files_per_trigger=1)
+    whole = BS.run_report(spark, "pv_uv", records, f"{one_run}/t", f"{one_run}/ck").read(spark)
+
+    stage(f"{folder}/user_behavior.parquet", f"{two_runs}/topic", 3, ["timestamp", "partition", "offset"], 0, 2)
+    records = read_topic_dump(spark, f"{two_runs}/topic", stream=True, max_files_per_trigger=1)
+    BS.run_report(spark, "pv_uv", records, f"{two_runs}/t", f"{two_runs}/ck")
+    stage(f"{folder}/user_behavior.parquet", f"{two_runs}/topic", 3, ["timestamp", "partition", "offset"], 2, 3)
+    records = read_topic_dump(spark, f"{two_runs}/topic", stream=True, max_files_per_trigger=1)
+    restarted = BS.run_report(spark, "pv_uv", records, f"{two_runs}/t", f"{two_runs}/ck").read(spark)
+    assert_same_rows(restarted.toPandas(), whole.toPandas())
