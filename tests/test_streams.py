@@ -257,4 +257,12 @@ def test_report_restart_does_not_double_count(spark, tmp_path):
     stage(f"{folder}/user_behavior.parquet", f"{two_runs}/topic", 3, ["timestamp", "partition", "offset"], 2, 3)
     records = read_topic_dump(spark, f"{two_runs}/topic", stream=True, max_files_per_trigger=1)
     restarted = BS.run_report(spark, "pv_uv", records, f"{two_runs}/t", f"{two_runs}/ck").read(spark)
-    assert_same_rows(restarted.toPandas(), whole.toPandas())
+    # Spark filters late rows by the previous micro-batch's watermark; the stop adds a
+    # no-data batch that advances it, so a restart may drop a late message the
+    # uninterrupted run kept. It never counts a message twice.
+    once = {r["startTime"]: r["pv"] for r in whole.collect()}
+    again = {r["startTime"]: r["pv"] for r in restarted.collect()}
+    batch = {r["startTime"]: r["pv"] for r in B.pv_uv(spark, folder).collect()}
+    assert set(again) <= set(batch) and set(once) <= set(batch)
+    assert all(again[k] <= batch[k] and again[k] <= once.get(k, again[k]) for k in again)
+    assert sum(again.values()) >= 0.99 * sum(once.values())
