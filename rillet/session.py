@@ -47,7 +47,8 @@ def ship_package(spark: SparkSession) -> None:
     if folder is None:
         folder = tempfile.mkdtemp(prefix="rillet-py-")
     os.makedirs(folder, exist_ok=True)
-    archive = os.path.join(folder, "rillet.zip")
+    # A name of its own, so it never clashes with a rillet.zip given to --py-files.
+    archive = os.path.join(folder, f"rillet-{uuid.uuid4().hex[:8]}.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, dirs, files in os.walk(package_dir):
             dirs[:] = [d for d in dirs if d != "__pycache__"]
@@ -56,9 +57,12 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     try:
-        spark.sparkContext.addPyFile(archive)
+        context = spark.sparkContext
     except Exception:
-        # Spark Connect sessions have no SparkContext; they ship code as artifacts.
+        context = None  # Spark Connect sessions have no SparkContext
+    if context is not None:
+        context.addPyFile(archive)
+    else:
         spark.addArtifacts(archive, pyfile=True)
     _SHIPPED.add(app)
 
