@@ -1,6 +1,6 @@
 """User-defined aggregates with mergeable state, and the aggregates built from natives.
 
-A user aggregate here is a class with four vectorised steps, the same contract as a
+A user aggregate here is a class with four vectorised steps, the same four steps as a
 classic accumulator (create / accumulate / merge / get_value) but working on pandas
 columns so Python is called once per Arrow batch, never per row:
 
