@@ -8,26 +8,59 @@ per key, without ever gathering a key or the whole table into one task:
 2. ``monotonically_increasing_id`` tags each row with (partition, index in
    partition), and the tagged rows are checkpointed so the tags are stable even if
    tasks are re-run on other executors;
-3. a small table of row counts per (partition, key) gives, by a running sum, the
-   number of earlier rows of the key in earlier partitions;
-4. a join on (partition, key) adds that start to the index of the row within its
-   key's slice of the partition.
+3. one pass over each partition (``mapInPandas``) numbers the rows of each key run
+   inside the partition;
+4. only the first key of a partition can have rows in earlier partitions, so the
+   rows carried in from earlier partitions form a table of at most one row per
+   partition; it is broadcast (its size is bounded by the partition count) and
+   added to the in-partition numbers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-_LOW_BITS = (1 << 33) - 1
+from pyspark.sql import types as T
 
 
 def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _run_index(keys: Sequence[str]):
+    """mapInPandas body: add ``_run``, the 0-based index of each row within its key run.
+
+    Rows arrive sorted by key; runs continue across the partition's Arrow batches.
+    """
+
+    def key_of(pdf: pd.DataFrame, i: int) -> tuple:
+        return tuple(None if pd.isna(v) else v for v in pdf[list(keys)].iloc[i])
+
+    def number(batches):
+        prev_key, prev_run = None, -1
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            n = len(pdf)
+            same = np.ones(n, dtype=bool)
+            for k in keys:
+                col, shifted = pdf[k], pdf[k].shift(1)
+                same &= ((col == shifted) | (col.isna() & shifted.isna())).to_numpy()
+            first = key_of(pdf, 0) if keys else ()
+            same[0] = prev_key is not None and first == prev_key
+            idx = np.arange(n)
+            start = np.maximum.accumulate(np.where(~same, idx, -1))
+            run = np.where(start >= 0, idx - start, prev_run + 1 + idx)
+            prev_run, prev_key = int(run[-1]), (key_of(pdf, n - 1) if keys else ())
+            yield pdf.assign(_run=run)
+
+    return number
+
+
 def with_positions(
     df: DataFrame,
     order: Sequence[str | Column],
@@ -36,9 +69,10 @@ def with_positions(
 ) -> DataFrame:
     """Add a 1-based dense position under ``order`` (a total order), per ``keys``.
 
-    NULL keys form one group. The result is checkpointed to the session's
-    checkpoint directory, cutting the lineage at the numbered rows.
+    NULL keys form one group. The numbered rows are checkpointed to the session's
+    checkpoint directory, cutting the lineage at the sorted, tagged rows.
     """
+    keys = list(keys)
     key_cols = [F.col(k) for k in keys]
     tagged = (
         df.orderBy(*key_cols, *[_as_col(c) for c in order])
@@ -46,17 +80,32 @@ def with_positions(
         .withColumn("_part", F.shiftright(F.col("_mid"), 33))
     )
     tagged = tagged.checkpoint(eager=True)
-    slices = tagged.groupBy("_part", *keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
+
+    # In-partition run numbers, in one pass over each partition (no shuffle).
+    runs = tagged.mapInPandas(_run_index(keys), T.StructType(tagged.schema.fields + [T.StructField("_run", T.LongType())]))
+
+    # Rows carried into each partition's first key from earlier partitions.
+    key_struct = F.struct(*key_cols) if keys else F.lit(0)
+    per_slice = tagged.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    firsts = tagged.groupBy("_part").agg(F.min_by(key_struct, F.col("_mid")).alias("_fk"))
+    first_keys = firsts.select(F.col("_fk").alias("_k")).distinct()
+    slice_key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
+    spanning = per_slice.withColumn("_k", slice_key).join(F.broadcast(first_keys), "_k", "left_semi")
+    before = Window.partitionBy("_k").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = spanning.select("_part", "_k", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_carry"))
+    offsets = carried.join(firsts, (carried["_part"] == firsts["_part"]) & (carried["_k"] == firsts["_fk"])).select(
+        carried["_part"].alias("_op"), carried["_k"].alias("_ok"), "_carry"
+    )
+
+    numbered = runs.withColumn("_k", slice_key)
+    # At most one offset row per partition: a bounded broadcast.
+    joined = numbered.join(
+        F.broadcast(offsets),
+        (numbered["_part"] == offsets["_op"]) & numbered["_k"].eqNullSafe(offsets["_ok"]),
+        "left",
     )
-    # One row per (partition, key) slice: bounded by partitions x keys-per-partition.
-    before = Window.partitionBy(*key_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = slices.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    joined = tagged.join(starts, on=["_part", *keys], how="inner") if not keys else tagged.join(
-        starts, on=[tagged["_part"] == starts["_part"]] + [tagged[k].eqNullSafe(starts[k]) for k in keys]
-    ).drop(starts["_part"]).drop(*[starts[k] for k in keys])
-    pos = F.col("_start") + (F.col("_mid") - F.col("_first")) + 1
-    return joined.withColumn(name, pos.cast("bigint")).drop("_mid", "_part", "_start", "_first")
+    pos = F.coalesce(F.col("_carry"), F.lit(0)) + F.col("_run") + 1
+    return joined.withColumn(name, pos.cast("bigint")).drop("_mid", "_part", "_run", "_k", "_op", "_ok", "_carry")
 
 
 def page(df_with_pos: DataFrame, offset: int = 0, fetch: int | None = None, pos: str = "pos") -> DataFrame:
