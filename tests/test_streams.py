@@ -266,3 +266,30 @@ def test_report_restart_does_not_double_count(spark, tmp_path):
     assert set(again) <= set(batch) and set(once) <= set(batch)
     assert all(again[k] <= batch[k] and again[k] <= once.get(k, again[k]) for k in again)
     assert sum(again.values()) >= 0.99 * sum(once.values())
+
+
+@pytest.mark.parametrize("size,slide", [(3, 1), (3, 2), (1, 1)])
+def test_count_windows_match_brute_force(spark, by_seq, size, slide):
+    from rillet.streaming.stateful import Reduce, sliding_count_windows, tumbling_count_windows
+    from pyspark.sql import types as T
+
+    spec = {"max_b": (Reduce("b", "max"), T.IntegerType())}
+    stream = read_table_stream(spark, by_seq, "order_feed", 1)
+    tumbling = stream_to_table(tumbling_count_windows(stream, ["a"], "seq", size, spec, key_buckets=8), "count-tumble-test")
+    sliding = stream_to_table(sliding_count_windows(stream, ["a"], "seq", size, slide, spec, key_buckets=8), "count-slide-test")
+    orders = spark.read.parquet(f"{SOURCE}/order_feed.parquet").toPandas().sort_values("seq")
+    want_t, want_s = [], []
+    for key, grp in orders.groupby("a", dropna=False, sort=False):
+        key = None if not isinstance(key, str) else key
+        seqs, bs = grp["seq"].tolist(), grp["b"].tolist()
+        for w in range(len(seqs) // size):
+            vals = [v for v in bs[w * size : (w + 1) * size] if v == v and v is not None]
+            want_t.append((key, w + 1, seqs[(w + 1) * size - 1], int(max(vals)) if vals else None))
+        for j in range(len(seqs)):
+            if (j + 1) % slide == 0:
+                vals = [v for v in bs[max(0, j - size + 1) : j + 1] if v == v and v is not None]
+                want_s.append((seqs[j], key, int(max(vals)) if vals else None))
+    got_t = sorted((tuple(r) for r in tumbling.select("a", "w", "last_seq", "max_b").collect()), key=str)
+    got_s = sorted((tuple(r) for r in sliding.select("seq", "a", "max_b").collect()), key=str)
+    assert got_t == sorted(want_t, key=str)
+    assert got_s == sorted(want_s, key=str)
