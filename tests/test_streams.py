@@ -293,3 +293,10 @@ def test_count_windows_match_brute_force(spark, by_seq, size, slide):
     got_s = sorted((tuple(r) for r in sliding.select("seq", "a", "max_b").collect()), key=str)
     assert got_t == sorted(want_t, key=str)
     assert got_s == sorted(want_s, key=str)
+
+
+def test_over_rows_with_three_rows(spark, by_time):
+    sql = S._OVER_TEMPLATE.format(
+        order="rowtime, seq", frame="ROWS BETWEEN 2 PRECEDING AND CURRENT ROW", cut=S._CUT_60S
+    )
+    assert_matches_sql(S.stream_over_rows(spark, by_time, files_per_batch=1, rows=3), SOURCE, sql)
