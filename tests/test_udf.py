@@ -101,3 +101,16 @@ def test_range_stream_continues_ids_across_runs(spark, tmp_path):
     got = spark.read.parquet(out)
     assert sorted(r["id"] for r in got.collect()) == list(range(1, 101))
     assert got.where((F.col("id") - 1) % 7 != F.col("num")).count() == 0
+
+
+def test_processing_time_is_one_value_per_micro_batch(spark, tmp_path):
+    from rillet.operators.windows import with_processing_time
+    from rillet.sources.range_rows import range_stream
+
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    for _ in range(2):
+        run_available(with_processing_time(range_stream(spark, 20, 3)), ck, sink_path=out)
+    stamped = spark.read.parquet(out)
+    per_batch = stamped.groupBy(F.floor((F.col("id") - 1) / 20).alias("batch")).agg(F.count_distinct("proctime").alias("n"))
+    assert [r["n"] for r in per_batch.collect()] == [1, 1]
+    assert stamped.select("proctime").distinct().count() == 2
