@@ -67,8 +67,10 @@ def normalise(df: pd.DataFrame) -> pd.DataFrame:
             df[c] = df[c].map(lambda v: v.decode() if isinstance(v, (bytes, bytearray)) else v)
     df = df.astype(object).where(df.notna(), None)
     df = df.map(lambda v: None if isinstance(v, float) and np.isnan(v) else v)
-    key = lambda s: s.map(lambda v: (v is None, str(v)))
-    return df.sort_values(list(df.columns), key=key).reset_index(drop=True)
+    def order_key(column: pd.Series) -> pd.Series:
+        return column.map(lambda v: (v is None, str(v)))
+
+    return df.sort_values(list(df.columns), key=order_key).reset_index(drop=True)
 
 
 def assert_same_rows(got: pd.DataFrame, want: pd.DataFrame) -> None:
