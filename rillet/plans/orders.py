@@ -16,7 +16,7 @@ from rillet.operators.frames import frame_means
 from rillet.operators.ordering import with_positions
 from rillet.operators.sessions import sessions
 from rillet.operators.windows import full_count_windows_by_position, window_rowtime
-from rillet.session import prepare, read_table, run_folder
+from rillet.session import prepare, read_table, run_folder, unique_name
 from rillet.sources.csv_text import csv_lines
 
 ORDER_COLUMNS = ["seq", "a", "b", "c", "rowtime"]
@@ -334,10 +334,10 @@ def insert_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Insert (a, b) of every order into a sink declared (a STRING, c INT), by position."""
     prepare(spark)
     folder = run_folder(spark, "insert-positional")
-    spark.sql("DROP TABLE IF EXISTS order_amount_sink")
-    spark.sql(f"CREATE TABLE order_amount_sink (a STRING, c INT) USING parquet LOCATION '{folder}'")
-    insert_by_position(read_orders(spark, tables_dir).select("a", "b"), "order_amount_sink")
-    return spark.table("order_amount_sink")
+    sink = unique_name("order_amount_sink")
+    spark.sql(f"CREATE TABLE {sink} (a STRING, c INT) USING parquet LOCATION '{folder}'")
+    insert_by_position(read_orders(spark, tables_dir).select("a", "b"), sink)
+    return spark.table(sink)
 
 
 def sql_declared_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -345,18 +345,17 @@ def sql_declared_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     folder = run_folder(spark, "order-totals")
     source = f"{tables_dir.rstrip('/')}/order_feed.parquet"
-    spark.sql("DROP TABLE IF EXISTS order_source")
+    source_table, totals = unique_name("order_source"), unique_name("order_totals")
     spark.sql(
-        "CREATE TABLE order_source (seq BIGINT, a STRING, b INT, c INT, rowtime TIMESTAMP) "
+        f"CREATE TABLE {source_table} (seq BIGINT, a STRING, b INT, c INT, rowtime TIMESTAMP) "
         f"USING parquet LOCATION '{source}'"
     )
-    spark.sql("DROP TABLE IF EXISTS order_totals")
-    spark.sql(f"CREATE TABLE order_totals (a STRING, orders BIGINT, total BIGINT) USING parquet LOCATION '{folder}'")
+    spark.sql(f"CREATE TABLE {totals} (a STRING, orders BIGINT, total BIGINT) USING parquet LOCATION '{folder}'")
     spark.sql(
-        "INSERT INTO order_totals SELECT a, count(*) AS orders, CAST(sum(b) AS BIGINT) AS total "
-        "FROM order_source GROUP BY a"
+        f"INSERT INTO {totals} SELECT a, count(*) AS orders, CAST(sum(b) AS BIGINT) AS total "
+        f"FROM {source_table} GROUP BY a"
     )
-    return spark.table("order_totals")
+    return spark.table(totals)
 
 
 # ---------------------------------------------------------------------------

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from rillet.functions.aggregates import MeanValue
 from rillet.operators import relational as rel
-from rillet.session import prepare, run_folder
+from rillet.session import prepare, run_folder, unique_name
 from rillet.streaming.joins import outer_join_changelog, semi_join_stream
 from rillet.streaming.runner import prepare_streaming, read_table_stream, run_available, stream_to_table
 from rillet.streaming.sinks import KeyedTable, append_batch, document_id
@@ -238,10 +238,9 @@ def order_sum_upsert(
     _start(spark)
     folder = run_folder(spark, "order-sum-upsert")
     sums = order_stream(spark, tables_dir, files_per_batch).groupBy("a").agg(F.sum("b").cast("bigint").alias("d"))
-    sums.createOrReplaceTempView("order_sums")
-    docs = spark.sql(
-        "SELECT coalesce(a, 'null') AS id, a, CAST(d AS STRING) AS b FROM order_sums"
-    )
+    view = unique_name("order_sums")
+    sums.createOrReplaceTempView(view)
+    docs = spark.sql(f"SELECT coalesce(a, 'null') AS id, a, CAST(d AS STRING) AS b FROM {view}")
     table = KeyedTable(f"{folder}/documents", ["id"], fail_on_error=not ignore_sink_errors)
     run_available(docs, f"{folder}/checkpoint", output_mode="update", foreach_batch=table.upsert)
     return table.read(spark, docs.schema)
@@ -249,12 +248,12 @@ def order_sum_upsert(
 
 def _declare_order_stream(spark: SparkSession, tables_dir: str, delay: str) -> DataFrame:
     """Declare the order source in DDL and read it as a stream with a SQL watermark."""
-    spark.sql("DROP TABLE IF EXISTS order_stream_source")
+    source = unique_name("order_stream_source")
     spark.sql(
-        "CREATE TABLE order_stream_source (seq BIGINT, a STRING, b INT, c INT, rowtime TIMESTAMP) "
+        f"CREATE TABLE {source} (seq BIGINT, a STRING, b INT, c INT, rowtime TIMESTAMP) "
         f"USING parquet OPTIONS (pathGlobFilter 'order_feed.parquet') LOCATION '{tables_dir}'"
     )
-    return spark.sql(f"SELECT * FROM STREAM(order_stream_source) WATERMARK rowtime DELAY OF INTERVAL {delay}")
+    return spark.sql(f"SELECT * FROM STREAM({source}) WATERMARK rowtime DELAY OF INTERVAL {delay}")
 
 
 def stream_udaf_tumble_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,18 +278,18 @@ def stream_udaf_over_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
         carry=["seq"],
     )
     folder = run_folder(spark, "stream-udaf-over")
-    spark.sql("DROP TABLE IF EXISTS order_mean_sink")
+    sink = unique_name("order_mean_sink")
     spark.sql(
-        "CREATE TABLE order_mean_sink (seq BIGINT, a STRING, rowtime TIMESTAMP, value FLOAT) "
+        f"CREATE TABLE {sink} (seq BIGINT, a STRING, rowtime TIMESTAMP, value FLOAT) "
         f"USING parquet LOCATION '{folder}/data'"
     )
     query = (
         means.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
-        .toTable("order_mean_sink")
+        .toTable(sink)
     )
     query.awaitTermination()
-    return spark.table("order_mean_sink")
+    return spark.table(sink)
 
 
 # ---------------------------------------------------------------------------

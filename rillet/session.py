@@ -105,6 +105,11 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{_checkpoint_root(spark)}/rillet/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def unique_name(prefix: str) -> str:
+    """A catalog table or view name of this run's own, so no existing name is replaced."""
+    return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
 def local_path(path: str) -> str | None:
     """The POSIX path of a ``file:`` URI or plain path; None for remote stores."""
     if path.startswith("file:"):

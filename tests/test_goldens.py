@@ -182,6 +182,7 @@ def test_phrase_and_score_goldens(spark):
 
 
 def test_behaviour_goldens(spark, tmp_path):
+    # Sample messages for a worked example, not real user activity.
     messages = [
         ("543462", "1715", "1464116", "pv", "2017-11-26T01:00:00Z"),
         ("662867", "2244074", "1575622", "pv", "2017-11-26T01:00:00Z"),
