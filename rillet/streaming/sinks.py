@@ -10,6 +10,7 @@ batch id may be written again. Every sink here makes that replay harmless.
 * ``append_batch`` -- rows without a natural key: each batch goes to a folder named
   by its batch id, overwritten on replay, so no copies appear.
 * ``jdbc_upsert``  -- merge a batch into a database table through a staging table.
+* ``print_sample_batch`` -- print about one row in N of each batch from the executors.
 """
 
 from __future__ import annotations
