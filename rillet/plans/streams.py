@@ -2,9 +2,10 @@
 
 Each job reads its tables as streams, runs to completion over the data present
 (``availableNow``) through a checkpoint in a fresh run folder, and returns what its
-sink holds. Restarting a job on the same checkpoint resumes without losing or
-repeating rows; the ``*_stream`` builders return the unstarted streaming DataFrame
-for callers that run their own trigger.
+sink holds. Callers that keep a checkpoint across runs use the builders (the
+``*_stream`` functions and ``distinct_pair_updates``, which return the unstarted
+streaming DataFrame) with ``rillet.streaming.runner.run_available``; a restart on
+that checkpoint resumes without losing or repeating rows.
 """
 
 from __future__ import annotations
