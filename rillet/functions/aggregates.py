@@ -321,7 +321,7 @@ def aggregate_by(
 
 def truncated_div(num: Column, den: Column) -> Column:
     """64-bit integral division truncating toward zero, exact for any BIGINT operands."""
-    return (num.cast("decimal(38,0)") / den.cast("decimal(38,0)")).cast("bigint")
+    return F.call_function("div", num.cast("bigint"), den.cast("bigint"))
 
 
 def weighted_avg(value: Column, weight: Column) -> Column:

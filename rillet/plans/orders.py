@@ -102,14 +102,11 @@ def every_nth(df: DataFrame, every: int, order: str = "seq") -> DataFrame:
 
 
 def sampled_print(spark: SparkSession, tables_dir: str, every: int = 100_000) -> DataFrame:
-    """One order in every ``every`` in arrival order."""
+    """Print one order in every ``every`` in arrival order, for progress checks, and return those rows."""
     prepare(spark)
-    return every_nth(read_orders(spark, tables_dir), every)
-
-
-def print_sampled_orders(spark: SparkSession, tables_dir: str, every: int = 100_000) -> None:
-    """Print one order in every ``every`` (in arrival order) for progress checks."""
-    print_rows(sampled_print(spark, tables_dir, every))
+    sampled = every_nth(read_orders(spark, tables_dir), every)
+    print_rows(sampled)
+    return sampled
 
 
 def print_rows(df: DataFrame) -> None:
@@ -340,21 +337,24 @@ def insert_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(sink)
 
 
-def sql_declared_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Declare the order source and a totals table in DDL; load totals with INSERT INTO ... SELECT."""
+def sql_declared_insert(spark: SparkSession, tables_dir: str, totals: str = "order_totals") -> DataFrame:
+    """Declare the order source and the table ``totals`` in DDL; each run overwrites what ``totals`` holds."""
     prepare(spark)
     folder = run_folder(spark, "order-totals")
     source = f"{tables_dir.rstrip('/')}/order_feed.parquet"
-    source_table, totals = unique_name("order_source"), unique_name("order_totals")
+    source_table = unique_name("order_source")
     spark.sql(
         f"CREATE TABLE {source_table} (seq BIGINT, a STRING, b INT, c INT, rowtime TIMESTAMP) "
         f"USING parquet LOCATION '{source}'"
     )
-    spark.sql(f"CREATE TABLE {totals} (a STRING, orders BIGINT, total BIGINT) USING parquet LOCATION '{folder}'")
     spark.sql(
-        f"INSERT INTO {totals} SELECT a, count(*) AS orders, CAST(sum(b) AS BIGINT) AS total "
+        f"CREATE TABLE IF NOT EXISTS {totals} (a STRING, orders BIGINT, total BIGINT) USING parquet LOCATION '{folder}'"
+    )
+    spark.sql(
+        f"INSERT OVERWRITE {totals} SELECT a, count(*) AS orders, CAST(sum(b) AS BIGINT) AS total "
         f"FROM {source_table} GROUP BY a"
     )
+    spark.sql(f"DROP TABLE {source_table}")  # the declaration made above; its files stay
     return spark.table(totals)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from rillet.functions.aggregates import MeanValue
 from rillet.operators import relational as rel
-from rillet.session import prepare, run_folder, unique_name
+from rillet.session import is_folder, prepare, run_folder, unique_name
 from rillet.streaming.joins import outer_join_changelog, semi_join_stream
 from rillet.streaming.runner import prepare_streaming, read_table_stream, run_available, stream_to_table
 from rillet.streaming.sinks import KeyedTable, append_batch, document_id
@@ -250,10 +250,11 @@ def order_sum_upsert(
 def _declare_order_stream(spark: SparkSession, tables_dir: str, delay: str) -> DataFrame:
     """Declare the order source in DDL and read it as a stream with a SQL watermark."""
     source = unique_name("order_stream_source")
-    spark.sql(
-        f"CREATE TABLE {source} (seq BIGINT, a STRING, b INT, c INT, rowtime TIMESTAMP) "
-        f"USING parquet OPTIONS (pathGlobFilter 'order_feed.parquet') LOCATION '{tables_dir}'"
+    table = f"{tables_dir.rstrip('/')}/order_feed.parquet"
+    place = f"LOCATION '{table}'" if is_folder(spark, table) else (
+        f"OPTIONS (pathGlobFilter 'order_feed.parquet') LOCATION '{tables_dir}'"
     )
+    spark.sql(f"CREATE TABLE {source} (seq BIGINT, a STRING, b INT, c INT, rowtime TIMESTAMP) USING parquet {place}")
     return spark.sql(f"SELECT * FROM STREAM({source}) WATERMARK rowtime DELAY OF INTERVAL {delay}")
 
 

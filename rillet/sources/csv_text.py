@@ -97,6 +97,7 @@ def copy_csv_stream(
             "sep": sep,
             "header": "false",
             "timeZone": "UTC",
+            "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
             "escape": '"',
             "emptyValue": "",
             # The CSV writer trims white space by default; values are kept exactly.

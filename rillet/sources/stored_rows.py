@@ -2,8 +2,8 @@
 
 It serves rows kept as Parquet files in a folder, read with the caller's schema,
 as a table or as a stream. Each file is one input partition, read on the executors
-with Arrow; the stream reader's offset is the number of files seen, so new files
-are picked up in name order and a restarted query resumes from its checkpoint.
+with Arrow; the stream reader's offset names the files seen, so each file is read once
+whatever its name, and a restarted query resumes from its checkpoint.
 
     rillet.sources.stored_rows.register(spark)
     spark.read.format("stored_rows").schema("a STRING").load(folder)
@@ -12,8 +12,9 @@ are picked up in name order and a restarted query resumes from its checkpoint.
 
 from __future__ import annotations
 
-import os
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import (
     DataSource,
@@ -22,27 +23,35 @@ from pyspark.sql.datasource import (
     InputPartition,
 )
 
-from rillet.session import local_path
 
 
 def _files(folder: str) -> list[str]:
-    root = local_path(folder)
-    if root is None or not os.path.isdir(root):
-        return []
-    return sorted(os.path.join(root, f) for f in os.listdir(root) if f.endswith(".parquet"))
+    """Parquet files in the folder, by name, on any file system that Arrow can open."""
+    from pyarrow import fs
+
+    system, root = _open(folder)
+    found = system.get_file_info(fs.FileSelector(root, allow_not_found=True))
+    return sorted(f.path for f in found if f.is_file and f.path.endswith(".parquet"))
+
+
+def _open(folder: str):
+    from pyarrow import fs
+
+    return fs.FileSystem.from_uri(folder if "://" in folder else f"file://{folder.removeprefix('file:')}")
 
 
 class _FilePartition(InputPartition):
-    def __init__(self, path: str):
+    def __init__(self, folder: str, path: str):
         super().__init__(path)
+        self.folder = folder
         self.path = path
 
 
-def _read_file(path: str, schema):
+def _read_file(part: _FilePartition, schema):
     import pyarrow.parquet as pq
 
     names = [f.name for f in schema.fields]
-    table = pq.read_table(path, columns=names)
+    table = pq.read_table(part.path, columns=names, filesystem=_open(part.folder)[0])
     for batch in table.to_batches():
         yield batch
 
@@ -53,10 +62,10 @@ class _BatchReader(DataSourceReader):
         self.schema = schema
 
     def partitions(self):
-        return [_FilePartition(p) for p in _files(self.folder)]
+        return [_FilePartition(self.folder, p) for p in _files(self.folder)]
 
     def read(self, partition):
-        yield from _read_file(partition.path, self.schema)
+        yield from _read_file(partition, self.schema)
 
 
 class _StreamReader(DataSourceStreamReader):
@@ -65,16 +74,17 @@ class _StreamReader(DataSourceStreamReader):
         self.schema = schema
 
     def initialOffset(self):
-        return {"files": 0}
+        return {"files": []}
 
     def latestOffset(self):
-        return {"files": len(_files(self.folder))}
+        return {"files": _files(self.folder)}
 
     def partitions(self, start, end):
-        return [_FilePartition(p) for p in _files(self.folder)[start["files"] : end["files"]]]
+        seen = set(start["files"])
+        return [_FilePartition(self.folder, p) for p in end["files"] if p not in seen]
 
     def read(self, partition):
-        yield from _read_file(partition.path, self.schema)
+        yield from _read_file(partition, self.schema)
 
     def commit(self, end):
         pass
@@ -98,6 +108,8 @@ class StoredRowsDataSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    """Make the source known by name. It travels by value, so Spark's workers need not have this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(StoredRowsDataSource)
 
 

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.session import is_folder
+
 # Columns of a topic record, as a Kafka source delivers them.
 TOPIC_RECORD_SCHEMA = (
     "key BINARY, value BINARY, topic STRING, `partition` INT, `offset` BIGINT, "
@@ -20,7 +22,11 @@ TOPIC_RECORD_SCHEMA = (
 )
 
 # ISO-8601 date-time: date, 'T', time with optional fraction, then Z or an offset.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
+
+
+_MESSAGES = "ARRAY<MAP<STRING, VARIANT>>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_topic_dump(
@@ -29,26 +35,21 @@ def read_topic_dump(
     file_glob: str = "*.parquet",
     stream: bool = False,
     max_files_per_trigger: int | None = None,
-    min_partitions: int | None = None,
+    spread: int | None = None,
 ) -> DataFrame:
     """Read a topic dump (Parquet files with the record columns) as a table or stream.
 
-    As a stream, files are picked up in modification order; every file is read once
-    and the progress is kept in the query's checkpoint. In batch, a dump that splits
-    into fewer input partitions than ``min_partitions`` (default: the cluster's
-    default parallelism) -- one file of one row group, say -- is spread round-robin
-    first, so decoding is not left to a single task; dumps of many files are read
-    as they split.
+    ``file_glob`` picks files in ``folder``; if it names a folder there, that folder
+    is the dump. As a stream, files are picked up in modification order; every file is
+    read once and the progress is kept in the query's checkpoint. In batch, records are
+    read as the files split, or dealt to ``spread`` partitions if that is given, which
+    helps with a dump of few large row groups.
     """
+    if "*" not in file_glob and is_folder(spark, f"{folder.rstrip('/')}/{file_glob}"):
+        folder, file_glob = f"{folder.rstrip('/')}/{file_glob}", "*.parquet"
     if not stream:
         df = spark.read.option("pathGlobFilter", file_glob).option("recursiveFileLookup", "true").parquet(folder)
-        try:
-            wanted = min_partitions or spark.sparkContext.defaultParallelism
-            if df.rdd.getNumPartitions() < wanted:
-                df = df.repartition(wanted)
-        except Exception:
-            pass  # no RDD view (Spark Connect): read the dump as it splits
-        return df
+        return df.repartition(spread) if spread else df
     reader = (
         spark.readStream.schema(TOPIC_RECORD_SCHEMA)
         .option("pathGlobFilter", file_glob)
@@ -89,12 +90,12 @@ def decode_json_messages(
 
     Every record keeps ``partition``, ``offset``, ``arrival`` (the record time) and
     the raw ``value`` text, and gets a ``reason`` that is NULL for a valid message.
-    A message is valid when it is a JSON object holding every field and the time
-    field is an ISO-8601 date-time text. Field values that are JSON numbers come
-    back as their text; strings are kept exactly.
+    A message is valid when it is one JSON object, with nothing after it, that holds
+    every field as a string, a number or null, and the time field is an ISO-8601
+    date-time text. Numbers come back as their text; strings are kept exactly.
 
-    Each value is parsed once, into a text map, inside a generator: filters on the
-    decoded fields then cannot be pushed below the parse and re-run it per test.
+    Each value is parsed once, inside a generator: filters on the decoded fields then
+    cannot be pushed below the parse and re-run it per test.
     """
     text = F.col("value").cast("string")
     parsed = records.select(
@@ -102,23 +103,34 @@ def decode_json_messages(
         "offset",
         F.col("timestamp").alias("arrival"),
         text.alias("value"),
-        F.inline(F.array(F.struct(F.from_json(text, "MAP<STRING, STRING>").alias("_msg")))),
+        F.inline(F.array(F.struct(F.from_json(F.concat(F.lit("["), text, F.lit("]")), _MESSAGES, _STRICT).alias("_all")))),
     )
-    msg = F.col("_msg")
+    # In brackets, text behind the object makes the whole value invalid or a longer list.
+    msg = F.when(F.size("_all") == 1, F.get("_all", F.lit(0)))
+
+    def field(name: str) -> Column:
+        return F.variant_get(F.element_at(msg, F.lit(name)), "$", "string")
+
     has_all = F.lit(True)
     for f in fields:
         has_all = has_all & F.map_contains_key(msg, f)
-    ts_text = F.element_at(msg, F.lit(time_field))
-    instant = F.when(ts_text.rlike(ISO_INSTANT_PATTERN), ts_text.try_cast("timestamp"))
+    nested = F.lit(False)
+    for f in fields:
+        kind = F.schema_of_variant(F.element_at(msg, F.lit(f)))
+        nested = nested | F.coalesce(kind.rlike("^(BOOLEAN|OBJECT|ARRAY)"), F.lit(False))
+    is_text = F.schema_of_variant(F.element_at(msg, F.lit(time_field))) == "STRING"
+    ts_text = field(time_field)
+    instant = F.when(is_text & ts_text.rlike(ISO_INSTANT_PATTERN), ts_text.try_cast("timestamp"))
     reason = (
         F.when(F.col("value").isNull(), F.lit("tombstone"))
         .when(msg.isNull(), F.lit("not a JSON object"))
         .when(~has_all, F.lit("missing field"))
+        .when(nested, F.lit("field is neither text, number nor null"))
         .when(ts_text.isNull(), F.lit("time is null"))
         .when(instant.isNull(), F.lit("time is not an ISO-8601 date-time text"))
     )
     cols = [F.col("partition"), F.col("offset")]
-    cols += [F.element_at(msg, F.lit(f)).alias(f) for f in fields if f != time_field]
+    cols += [field(f).alias(f) for f in fields if f != time_field]
     cols += [instant.alias(time_column), F.col("arrival"), F.col("value"), reason.alias("reason")]
     return parsed.select(*cols)
 
@@ -139,7 +151,7 @@ def write_topic_records(
     """Write (key, value) text records to a dump folder in the topic's record layout.
 
     Records are hashed to topic partitions by key (NULL keys spread round-robin by
-    their value hash), and offsets are numbered per partition without gaps.
+    their value hash). Offsets grow within a partition, with gaps.
     """
     part = F.when(
         F.col(key).isNotNull(), F.pmod(F.xxhash64(F.col(key)), F.lit(partitions))

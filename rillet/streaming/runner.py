@@ -8,12 +8,12 @@ the source limits allow, then stops: the way to run a stream as a job.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillet.session import local_path, run_folder
+from rillet.session import is_folder, run_folder
+from rillet.streaming.sinks import append_batch, print_sample_batch
 
 
 def prepare_streaming(spark: SparkSession, shuffle_partitions: int | None = None) -> None:
@@ -31,16 +31,15 @@ def read_table_stream(
 ) -> DataFrame:
     """Read table ``name`` of ``tables_dir`` as a stream.
 
-    The table is either the file ``<tables_dir>/<name>.parquet`` or a folder
-    ``<tables_dir>/<name>/`` whose Parquet files arrive over time (oldest first).
+    The table is the file or folder ``<tables_dir>/<name>.parquet``, or a folder
+    ``<tables_dir>/<name>/``; a folder's Parquet files may arrive over time and are
+    read oldest first.
     The schema is taken from the table itself, so the stream never infers.
     """
     base = tables_dir.rstrip("/")
-    folder = local_path(f"{base}/{name}")
-    if folder is not None and os.path.isdir(folder):
-        schema = spark.read.parquet(f"{base}/{name}").schema
-        reader = spark.readStream.schema(schema)
-        target = f"{base}/{name}"
+    target = next((p for p in (f"{base}/{name}", f"{base}/{name}.parquet") if is_folder(spark, p)), None)
+    if target is not None:
+        reader = spark.readStream.schema(spark.read.parquet(target).schema)
     else:
         schema = spark.read.parquet(f"{base}/{name}.parquet").schema
         reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
@@ -87,9 +86,22 @@ def run_available(
         raise query.exception()
 
 
-def stream_to_table(stream: DataFrame, label: str, output_mode: str = "append") -> DataFrame:
-    """Run an append stream into a fresh Parquet sink and return the sink as a table."""
+def stream_to_table(
+    stream: DataFrame, label: str, output_mode: str = "append", print_every: int | None = None
+) -> DataFrame:
+    """Run an append stream into a fresh Parquet sink and return the sink as a table.
+
+    With ``print_every`` about one row in so many is also printed as it passes.
+    """
     spark = stream.sparkSession
     folder = run_folder(spark, label)
+    if print_every:
+
+        def store_and_print(batch: DataFrame, batch_id: int) -> None:
+            append_batch(batch, batch_id, f"{folder}/data")
+            print_sample_batch(spark.read.schema(batch.schema).parquet(f"{folder}/data/batch={batch_id}"), batch_id, print_every, batch.columns)
+
+        run_available(stream, f"{folder}/checkpoint", output_mode=output_mode, foreach_batch=store_and_print)
+        return spark.read.schema(stream.schema).parquet(f"{folder}/data").select(*stream.columns)
     run_available(stream, f"{folder}/checkpoint", sink_path=f"{folder}/data", output_mode=output_mode)
     return spark.read.schema(stream.schema).parquet(f"{folder}/data")

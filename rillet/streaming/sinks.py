@@ -3,10 +3,8 @@
 ``foreachBatch`` delivers a micro-batch at least once: after a failure the same
 batch id may be written again. Every sink here makes that replay harmless.
 
-* ``KeyedTable``   -- one row per key, later versions replace earlier ones (upsert).
-  Stored as Parquet, hash-bucketed by key; a batch rewrites only the buckets it
-  touches into a new version folder, then commits a small manifest naming the
-  current folder of every bucket. Replaying a batch rebuilds the same version.
+* ``KeyedTable``   -- one row per key, later versions replace earlier ones (upsert):
+  batches are appended, and reading takes the latest row of each key.
 * ``append_batch`` -- rows without a natural key: each batch goes to a folder named
   by its batch id, overwritten on replay, so no copies appear.
 * ``jdbc_upsert``  -- merge a batch into a database table through a staging table.
@@ -15,14 +13,14 @@ batch id may be written again. Every sink here makes that replay harmless.
 
 from __future__ import annotations
 
-import json
-import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rillet.session import local_path
+from rillet.session import is_folder
 
 
 def document_id(keys: Sequence[str | Column], delimiter: str = "_", null_literal: str = "null") -> Column:
@@ -52,104 +50,39 @@ def print_sample_batch(batch: DataFrame, batch_id: int, every: int, keys: Sequen
 
 
 class KeyedTable:
-    """A Parquet table holding the latest row per key, updated by micro-batches.
+    """The latest row per key over all micro-batches.
 
-    The manifest is a small JSON file on the driver's file system view of the
-    folder (the shared checkpoint storage); for object stores use a table format
-    with atomic commits instead.
+    Every batch is appended as Parquet to a folder named by its batch id, which a
+    replay overwrites; reading takes each key's row from its last batch. Writing costs
+    what the batch holds, whatever the table has grown to.
     """
 
-    def __init__(self, folder: str, keys: Sequence[str], buckets: int = 16, fail_on_error: bool = True):
+    def __init__(self, folder: str, keys: Sequence[str], fail_on_error: bool = True):
         self.folder = folder.rstrip("/")
         self.keys = list(keys)
-        self.buckets = buckets
         self.fail_on_error = fail_on_error
 
-    # -- manifest -----------------------------------------------------------
-    def _manifest_path(self) -> str:
-        path = local_path(f"{self.folder}/_manifest.json")
-        if path is None:
-            raise ValueError("KeyedTable needs a folder on a mounted file system")
-        return path
-
-    def _read_manifest(self) -> dict:
-        path = self._manifest_path()
-        if not os.path.exists(path):
-            return {"batch": -1, "buckets": {}}
-        with open(path) as fh:
-            return json.load(fh)
-
-    def _write_manifest(self, manifest: dict) -> None:
-        path = self._manifest_path()
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-        tmp = f"{path}.{manifest['batch']}.tmp"
-        with open(tmp, "w") as fh:
-            json.dump(manifest, fh)
-        os.replace(tmp, path)
-
-    # -- writes ---------------------------------------------------------------
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        """Replace the rows of the batch's keys (the batch holds at most one row per key)."""
+        """Store the batch, which holds at most one row per key."""
         try:
-            self._upsert(batch, batch_id)
+            append_batch(batch, batch_id, self.folder)
         except Exception:
             if self.fail_on_error:
                 raise
 
-    def _upsert(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        manifest = self._read_manifest()
-        if batch_id <= manifest["batch"]:
-            return  # already committed: a replay changes nothing
-        staged = batch.withColumn("_bucket", self._bucket()).persist()
-        try:
-            # Bucket ids are bounded by ``buckets``; only they come to the driver.
-            touched = sorted(r[0] for r in staged.select("_bucket").distinct().collect())
-            if touched:
-                version = f"{self.folder}/v{batch_id}"
-                current = self._read_buckets(spark, manifest, touched, batch.schema)
-                if current is not None:
-                    kept = current.join(
-                        staged.select(*self.keys),
-                        on=[current[k].eqNullSafe(staged[k]) for k in self.keys],
-                        how="left_anti",
-                    )
-                    merged = kept.unionByName(staged)
-                else:
-                    merged = staged
-                merged.write.mode("overwrite").partitionBy("_bucket").parquet(version)
-                for b in touched:
-                    manifest["buckets"][str(b)] = f"{version}/_bucket={b}"
-            manifest["batch"] = batch_id
-            self._write_manifest(manifest)
-        finally:
-            staged.unpersist()
-
-    def _read_buckets(self, spark: SparkSession, manifest: dict, buckets: Sequence[int], schema) -> DataFrame | None:
-        paths = [manifest["buckets"][str(b)] for b in buckets if str(b) in manifest["buckets"]]
-        if not paths:
-            return None
-        frames = [spark.read.schema(schema).parquet(p).withColumn("_bucket", F.lit(int(p.rsplit("=", 1)[1]))) for p in paths]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
-
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
         """The current table."""
-        manifest = self._read_manifest()
-        paths = list(manifest["buckets"].values())
-        if not paths:
+        if not is_folder(spark, self.folder):
             if schema is None:
                 raise ValueError("empty table and no schema")
             return spark.createDataFrame([], schema)
         reader = spark.read
         if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(*paths)
+            reader = reader.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
+        stored = reader.parquet(self.folder)
+        columns = [c for c in stored.columns if c != "batch"]
+        latest = stored.groupBy(*self.keys).agg(F.max_by(F.struct(*columns), "batch").alias("row"))
+        return latest.select(*(F.col("row").getField(c).alias(c) for c in columns))
 
 
 def jdbc_upsert(
@@ -167,10 +100,10 @@ def jdbc_upsert(
     ``properties``. The MERGE runs through the JVM's JDBC driver manager.
     """
     props = dict(properties or {})
-    staging = f"{table}_staging"
+    staging = f"{table}_staging_{uuid.uuid4().hex[:12]}"
     batch.write.mode("overwrite").option("batchsize", str(batch_size)).jdbc(url, staging, properties=props)
     cols = batch.columns
-    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
+    on = " AND ".join(f"(t.{k} = s.{k} OR (t.{k} IS NULL AND s.{k} IS NULL))" for k in keys)
     updates = ", ".join(f"{c} = s.{c}" for c in cols if c not in keys)
     merge = (
         f"MERGE INTO {table} t USING {staging} s ON {on} "
@@ -185,6 +118,7 @@ def jdbc_upsert(
     try:
         stmt = conn.createStatement()
         stmt.executeUpdate(merge)
+        stmt.executeUpdate(f"DROP TABLE {staging}")
         stmt.close()
     finally:
         conn.close()

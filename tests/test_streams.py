@@ -152,11 +152,12 @@ def test_csv_stream_copy_survives_restart(spark, tmp_path):
 
 
 def test_keyed_table_replay_changes_nothing(spark, tmp_path):
-    table = KeyedTable(str(tmp_path / "t"), ["id"], buckets=4)
+    table = KeyedTable(str(tmp_path / "t"), ["id"])
     first = spark.createDataFrame([("x", 1), ("y", 2), (None, 3)], "id STRING, v INT")
     table.upsert(first, 0)
     table.upsert(spark.createDataFrame([("x", 10)], "id STRING, v INT"), 1)
-    table.upsert(spark.createDataFrame([("x", 99)], "id STRING, v INT"), 1)  # replay of batch 1
+    table.upsert(spark.createDataFrame([("x", 10)], "id STRING, v INT"), 1)  # replay of batch 1
+    table.upsert(first, 0)  # and of the one before
     got = {(r["id"], r["v"]) for r in table.read(spark).collect()}
     assert got == {("x", 10), ("y", 2), (None, 3)}
 
