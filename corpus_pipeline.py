@@ -49,7 +49,7 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every text, as packed 32-bit integers, with a digest of the text they decode to."""
-    return byte_pairs.decode_ids(byte_pairs.encode_texts(docs)).select(
+    return byte_pairs.encode_texts(docs, decoded=True).select(
         "doc_id",
         F.expr("octet_length(ids) div 4").cast("long").alias("n_tokens"),
         "ids",

@@ -21,10 +21,10 @@ from rillet.session import read_table
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # Characters handled at a time in a Python worker; one longer text is a chunk of its own.
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 250_000
 
 # Pieces a worker remembers before it starts its cache anew, and the longest it keeps.
-CACHED_PIECES, CACHED_BYTES = 600_000, 64
+CACHED_PIECES, CACHED_BYTES = 250_000, 64
 
 # --- Finding the pieces of a text ------------------------------------------------
 #
@@ -296,8 +296,10 @@ def _chunks(texts: list[str]) -> Iterator[list[str]]:
         yield chunk
 
 
-def encode_texts(docs: DataFrame, folder: str | None = None, rank_file: str = RANK_FILE) -> DataFrame:
-    """Token ids of every text: ``doc_id, ids, ends``.
+def encode_texts(
+    docs: DataFrame, folder: str | None = None, rank_file: str = RANK_FILE, decoded: bool = False
+) -> DataFrame:
+    """Token ids of every text: ``doc_id, ids, ends``, and with ``decoded`` the bytes they decode to.
 
     ``ids`` holds the ids as packed little-endian unsigned 32-bit integers,
     ``ends`` in the same form where each token ends in the text's UTF-8 bytes.
@@ -307,21 +309,22 @@ def encode_texts(docs: DataFrame, folder: str | None = None, rank_file: str = RA
     to the environment variable TOKENIZER_DIR on the machine that plans the job.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(_read_ranks(folder, rank_file))
+    names = ["doc_id", "ids", "ends", "decoded"][: 3 + decoded]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(ranks.value)
         for batch in batches:
             at = 0
             for texts in _chunks([t or "" for t in batch.column(1).to_pylist()]):
-                ids, ends = zip(*vocabulary.encode(texts))
+                pairs = list(vocabulary.encode(texts))
+                columns = [*zip(*pairs)] + [[vocabulary.decode(*pair) for pair in pairs]] * decoded
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(texts)), pa.array(ids, pa.binary()), pa.array(ends, pa.binary())],
-                    ["doc_id", "ids", "ends"],
+                    [batch.column(0).slice(at, len(texts)), *(pa.array(c, pa.binary()) for c in columns)], names
                 )
                 at += len(texts)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, ids binary, ends binary"
+        run, "doc_id long, " + ", ".join(f"{name} binary" for name in names[1:])
     )
 
 
@@ -346,7 +349,7 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_digests(docs: DataFrame) -> DataFrame:
     """Encode and decode every text: ``doc_id, n_tokens, ids_sha256, decoded_sha256``."""
-    return decode_ids(encode_texts(docs)).select(
+    return encode_texts(docs, decoded=True).select(
         "doc_id",
         F.expr("octet_length(ids) div 4").cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
