@@ -28,9 +28,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave every line in the first document that has it; documents of which nothing is left go."""
+    """Leave every line in the first document that has it.
+
+    Documents that lose lines go if none but short ones, which always stay, are left.
+    """
     found = lines.drop_repeated_lines(docs)
-    left = found.where((F.col("n_removed") == 0) | (F.trim(F.regexp_replace("text", r"\s+", " ")) != ""))
+    own = F.exists(F.split("text", "\n"), lambda line: F.length(line) >= lines.MIN_CHARS)
+    left = found.where((F.col("n_removed") == 0) | own)
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return left.select(*(changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
 
