@@ -156,6 +156,13 @@ def test_banded_distance(spark):
         assert all(r.near == (distance(r.a, r.b) <= edits) for r in rows)
 
 
+def test_letters_apart(spark):
+    pairs = [("w" * 9 + "e" * 15, "a" * 8), ("e" * 17, "e" * 15), ("www gggggggg", "g" * 7), ("same", "same")]
+    df = spark.createDataFrame(pairs, "a string, b string")
+    got = df.select(lines.letters_apart(lines.letter_counts(F.col("a")), lines.letter_counts(F.col("b")))).collect()
+    assert [r[0] for r in got] == [7 + 1 + 8, 2, 4, 0]
+
+
 def test_repeated_lines(docs, no_docs):
     got, seen = by_id(lines.drop_repeated_lines(docs)), []
     for i, text in enumerate(TEXTS):
