@@ -24,8 +24,8 @@ PASSAGE_BYTES = 50
 PIECE_BYTES = 20
 
 CHUNK_BYTES = 1_000_000  # text hashed at a time
-SHARD_BYTES = 250_000  # runs that share one transform
-MERGED_BYTES = 2_000_000  # runs merged at a time; a hash group is never split here
+SHARD_BYTES = 125_000  # runs that share one transform
+MERGED_BYTES = 1_000_000  # runs merged at a time; a hash group is never split here
 CROWD = 20_000  # runs of one hash that one task takes
 
 # A hash table of this many rows takes some 200 MB on an executor.
@@ -154,11 +154,12 @@ def transform(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return joined[order - 1], rank[order - 1], joined[order], order
 
 
-def repeated_passages(shards: list[list[bytes]], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts of all passages of ``length`` bytes that occur more than once, and a number for each passage.
+def repeated_passages(shards: list[list[bytes]], sets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of all passages of ``length`` bytes that occur more than once in a set, and a number for each passage.
 
-    Starts count through the joined texts of all shards, each text closed by END.
-    Suffixes of all shards are interleaved by their first byte; every round puts
+    ``sets`` names the set of every text; texts of one set stand together. Starts
+    count through the joined texts of all shards, each text closed by END.
+    Suffixes of all shards are interleaved by first byte and set; every round puts
     the byte before each suffix in front, which orders the suffixes one place to
     the left by one more byte. Suffixes that share their beginning with no other
     one drop out, since nothing that starts before them can repeat either.
@@ -167,10 +168,13 @@ def repeated_passages(shards: list[list[bytes]], length: int) -> tuple[np.ndarra
     offsets = np.cumsum([0, *(len(p[0]) for p in parts)])
     before, first = (np.concatenate([p[i] for p in parts]) for i in (0, 2))
     back, place = (np.concatenate([p[i] + o for p, o in zip(parts, offsets)]) for i in (1, 3))
-    active = np.argsort(first, kind="stable")
-    active = active[first[active] != END]
+    active = np.empty_like(place)
+    active[place] = np.arange(len(place))  # in the order of the texts, so also of the sets
+    active = active[np.argsort(first[active], kind="stable")]
+    active = active[: np.searchsorted(first[active], END)]
     byte = first[active]
-    new = np.append(True, byte[1:] != byte[:-1])[: len(active)]
+    group = np.repeat(sets, [len(t) + 1 for texts in shards for t in texts])[place[active]]
+    new = np.append(True, (byte[1:] != byte[:-1]) | (group[1:] != group[:-1]))[: len(active)]
     for depth in range(1, length + 1):
         shared = ~(new & np.append(new[1:], True))
         active, group = active[shared], np.cumsum(new)[shared]
@@ -187,16 +191,17 @@ def repeated_passages(shards: list[list[bytes]], length: int) -> tuple[np.ndarra
 def _spans(length: int):
     """Repeated spans in the runs of a partition sorted by group; a group may go on in the next batch."""
 
-    def settle(docs: np.ndarray, starts: np.ndarray, members: np.ndarray, texts: list[bytes]) -> pa.RecordBatch:
-        earliest: dict[bytes, int] = {}
-        for doc, text in zip(docs.tolist(), texts):
-            if doc < earliest.get(text, 1 << 63):
-                earliest[text] = doc
-        different = list(earliest)
+    def settle(rows: list[tuple[int, int, int, bool, bytes]]) -> pa.RecordBatch:
+        earliest: dict[tuple[int, bytes], int] = {}
+        for group, doc, _, _, text in rows:
+            if doc < earliest.get((group, text), 1 << 63):
+                earliest[group, text] = doc
+        different = [text for _, text in earliest]
+        sets = np.array([group for group, _ in earliest])
         sizes = np.array([len(t) + 1 for t in different])
         begins = np.cumsum(sizes) - sizes
         cuts = np.flatnonzero(np.diff(begins // SHARD_BYTES, prepend=-1))
-        at, passages = repeated_passages([different[a:b] for a, b in zip(cuts, [*cuts[1:], len(different)])], length)
+        at, passages = repeated_passages([different[a:b] for a, b in zip(cuts, [*cuts[1:], len(different)])], sets, length)
         owner = np.searchsorted(begins, at, "right") - 1
         first = np.fromiter(earliest.values(), np.int64, len(earliest))
         low = np.full(passages.max(initial=0) + 1, np.iinfo(np.int64).max)
@@ -209,30 +214,29 @@ def _spans(length: int):
         own: dict[int, list[tuple[int, int]]] = {}
         for i, a, b in zip(run[new].tolist(), (left - begins[run[new]]).tolist(), (right - begins[run[new]]).tolist()):
             own.setdefault(i, []).append((a, b))
-        number = {t: i for i, t in enumerate(different)}
+        number = {run: i for i, run in enumerate(earliest)}
         found = []
-        for doc, start, member, text in zip(docs.tolist(), starts.tolist(), members.tolist(), texts):
+        for group, doc, start, member, text in rows:
             if not member:
                 continue
-            if doc > earliest[text]:
+            if doc > earliest[group, text]:
                 found.append((doc, start, start + len(text)))
             else:
-                found += [(doc, start + a, start + b) for a, b in own.get(number[text], ())]
+                found += [(doc, start + a, start + b) for a, b in own.get(number[group, text], ())]
         return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in range(3)], ["doc_id", "start", "end"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
         size, last = 0, None
         for batch in batches:
-            groups, docs, starts, members, texts = (c.to_pylist() for c in batch.columns)
-            for row in zip(groups, docs, starts, members, texts):
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
                 if size > MERGED_BYTES and row[0] != last:
-                    yield settle(*(np.array(c) for c in list(zip(*held))[1:4]), [r[4] for r in held])
+                    yield settle(held)
                     held, size = [], 0
                 held.append(row)
                 size, last = size + len(row[4]), row[0]
         if held:
-            yield settle(*(np.array(c) for c in list(zip(*held))[1:4]), [r[4] for r in held])
+            yield settle(held)
 
     return run
 
