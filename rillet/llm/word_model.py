@@ -13,6 +13,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
@@ -228,20 +229,29 @@ _SCORED = (
 def _score(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own: WordModel = model.value
-        common = own.common
-        logs = {w: math.log10(n + 0.5) for w, n in common.items()}
+        # One look-up per word; the last place, -1, is that of all words not listed.
+        listed = [*(own.common | own.symbols)]
+        places = {w: i for i, w in enumerate(listed)}
+        symbols = np.append(own.read(listed), 0)
+        common = np.array([*(w in own.common for w in listed), False])
+        logs = np.array([*(math.log10(own.common[w] + 0.5) if w in own.common else 0.0 for w in listed), 0.0])
 
         def settle(texts: list[list[bytes]]) -> Iterator[tuple]:
             flat = [w for text in texts for w in text]
             starts = np.cumsum([0, *map(len, texts)])[:-1]
-            read = own.read(flat)
+            at = np.fromiter(map(places.get, flat, repeat(-1)), np.int64, len(flat))
+            read, unlisted = symbols[at], np.flatnonzero(at < 0)
+            read[unlisted] = own.read([flat[i] for i in unlisted.tolist()])
             scores = own.log_probabilities(read, starts) / math.log(10)
             # A word without a place of its own: its smoothed count over the mass of its ending.
-            counted = np.fromiter((logs.get(w, 0.0) for w in flat), np.float64, len(flat))
+            counted = logs[at]
             shared = read >= WORDS
             scores[shared] += counted[shared] - own.ending_mass[read[shared] - WORDS]
-            for text, base, score in zip(texts, np.add.reduceat(counted, starts), np.add.reduceat(scores, starts)):
-                rare = Counter(w for w in text if w not in common)
+            uncommon = np.flatnonzero(~common[at])
+            cuts = np.searchsorted(uncommon, [*starts, len(flat)])
+            sums = np.add.reduceat(counted, starts), np.add.reduceat(scores, starts)
+            for text, a, b, base, score in zip(texts, cuts, cuts[1:], *sums):
+                rare = Counter(flat[i] for i in uncommon[a:b].tolist())
                 yield len(text), len(text) - rare.total(), base, score, list(rare), list(rare.values())
 
         for batch in batches:
