@@ -28,8 +28,10 @@ SHARD_BYTES = 125_000  # runs that share one transform
 MERGED_BYTES = 1_000_000  # runs merged at a time; a hash group is never split here
 CROWD = 20_000  # runs of one hash that one task takes
 
-# A hash table of this many rows takes some 200 MB on an executor.
-SHARED_ROWS = 6_000_000
+# Size of the bit table that tells which hashes several documents have: 32 MB for any
+# corpus. A hash may be taken for a shared one, which costs time but changes nothing;
+# with a fifth as many shared hashes as bits that happens to one hash in six.
+FILTER_BITS = 1 << 28
 
 END = 0xFF  # stands behind every run; UTF-8 text never has this byte
 
@@ -108,10 +110,25 @@ def _run_hashes(passage: int):
     return run
 
 
-def _run_texts(passage: int):
+def shared_bits(hashes: DataFrame) -> np.ndarray:
+    """A bit for every ``hash``, at its value modulo FILTER_BITS, in 64-bit words."""
+    place = F.pmod("hash", F.lit(FILTER_BITS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    table = hashes.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    words = np.zeros(FILTER_BITS // 64, np.int64)
+    words[table["word"].to_numpy()] = table["bits"].to_numpy()
+    return words
+
+
+def _run_texts(passage: int, shared):
+    """Runs whose hash is in the broadcast bit table ``shared``."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in _chunks(batches):
             own, start, end, least = runs(texts, passage)
+            place = least & (FILTER_BITS - 1)
+            met = (shared.value[place >> 6] >> (place & 63) & 1).astype(bool)
+            own, start, end, least = own[met], start[met], end[met], least[met]
             parts = [texts[i][a:b] for i, a, b in zip(own.tolist(), start.tolist(), end.tolist())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(least), pa.array(ids[own]), pa.array(start), pa.array(parts, pa.binary())], ["hash", "doc_id", "start", "run"]
@@ -255,14 +272,15 @@ def repeated_spans(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
     )
     hashes = texts.mapInArrow(_run_hashes(length), "hash long, doc_id long")
     seen = hashes.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
+    shared = saved(seen.where(F.col("low") < F.col("high")).select("hash", "n"), "shared")
     parts = F.ceil(F.col("n") / CROWD).cast("int")
-    shared = saved(seen.where(F.col("low") < F.col("high")).select(F.col("hash"), parts.alias("parts")), "shared")
-    found = texts.mapInArrow(_run_texts(length), "hash long, doc_id long, start long, run binary")
-    met = found.join(sized(shared, SHARED_ROWS), "hash")
-    members = met.select(
-        F.xxhash64("hash", F.pmod("doc_id", "parts")).alias("group"), "doc_id", "start", F.lit(True).alias("member"), "run"
+    crowded = sized(saved(shared.where(F.col("n") > CROWD).select("hash", parts.alias("parts")), "crowded"))
+    bits = docs.sparkSession.sparkContext.broadcast(shared_bits(shared))
+    found = texts.mapInArrow(_run_texts(length, bits), "hash long, doc_id long, start long, run binary")
+    part = F.pmod("doc_id", F.coalesce("parts", F.lit(1)))
+    members = found.join(crowded, "hash", "left").select(
+        F.xxhash64("hash", part).alias("group"), "doc_id", "start", F.lit(True).alias("member"), "run"
     )
-    crowded = sized(saved(shared.where(F.col("parts") > 1), "crowded"))
     copies = (
         found.join(crowded, "hash").groupBy("hash", "parts", "run").agg(F.min("doc_id").alias("doc_id"))
         .select("hash", "doc_id", "run", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
