@@ -187,10 +187,13 @@ def repeated_passages(shards: list[list[bytes]], sets: np.ndarray, length: int)
     back, place = (np.concatenate([p[i] + o for p, o in zip(parts, offsets)]) for i in (1, 3))
     active = np.empty_like(place)
     active[place] = np.arange(len(place))  # in the order of the texts, so also of the sets
+    # Passages grow to the left from their last byte, so no text has one that ends further up.
+    sizes = np.array([len(t) + 1 for texts in shards for t in texts])
+    active = active[np.arange(len(place)) - np.repeat(np.cumsum(sizes) - sizes, sizes) >= length - 1]
     active = active[np.argsort(first[active], kind="stable")]
     active = active[: np.searchsorted(first[active], END)]
     byte = first[active]
-    group = np.repeat(sets, [len(t) + 1 for texts in shards for t in texts])[place[active]]
+    group = np.repeat(sets, sizes)[place[active]]
     new = np.append(True, (byte[1:] != byte[:-1]) | (group[1:] != group[:-1]))[: len(active)]
     for depth in range(1, length + 1):
         shared = ~(new & np.append(new[1:], True))
