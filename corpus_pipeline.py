@@ -30,11 +30,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave every line in the first document that has it.
 
-    Documents that lose lines go if none but short ones, which always stay, are left.
+    Short lines (headings, list marks, sign-offs) recur by nature and stay. Documents
+    that lose lines go if every line left is blank or stands in earlier documents too.
     """
     found = lines.drop_repeated_lines(docs)
-    own = F.exists(F.split("text", "\n"), lambda line: F.length(line) >= lines.MIN_CHARS)
-    left = found.where((F.col("n_removed") == 0) | own)
+    left = found.where((F.col("n_removed") == 0) | F.col("has_new"))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return left.select(*(changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
 

@@ -286,6 +286,15 @@ def test_url_rules_and_aliases(spark):
     assert urls.filter_urls(table.limit(0)).count() == 0
 
 
+def test_short_lines_of_its_own_keep_a_document(spark):
+    ready(spark)
+    footer = "All rights reserved by the publisher of this page"
+    texts = {1: f"First poem\n{footer}", 2: f"今日は雨です\n{footer}", 3: f"First poem\n \n{footer}", 4: f"\u3000\n{footer}", 5: "First poem"}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    kept = {r.doc_id: r.text for r in corpus_pipeline.remove_repeated_lines(spark, docs, "").collect()}
+    assert kept == {1: texts[1], 2: "今日は雨です", 5: "First poem"}
+
+
 def test_stages_keep_columns_and_clean_documents(spark, docs, tmp_path):
     spark.createDataFrame([(1, TEXTS[5])], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     kept = docs
