@@ -63,6 +63,36 @@ def same_address(url: Column) -> Column:
     return F.when(url_host(url) == "", F.lit("")).otherwise(F.concat(url_host(url), url_path(url), parameters))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path that starts with a slash, with its ``.`` and ``..`` segments carried out."""
+    parts = F.split(path, "/")
+    steps = F.when(F.element_at(parts, -1).isin(".", ".."), F.concat(parts, F.array(F.lit("")))).otherwise(parts)
+    walked = F.aggregate(
+        F.slice(steps, 2, F.size(steps)),
+        F.array().cast("array<string>"),
+        lambda at, step: F.when(step == ".", at)
+        .when(step == "..", F.slice(at, 1, F.greatest(F.size(at) - 1, F.lit(0))))
+        .otherwise(F.concat(at, F.array(step))),
+    )
+    return F.concat(F.lit("/"), F.array_join(walked, "/"))
+
+
+def full_url(target: Column, page: Column) -> Column:
+    """Where a link ``target`` leads from the address ``page``, whose scheme, host and folder it may leave out."""
+    site = F.regexp_extract(page, r"(?s)^.*?://[^/?#]*", 0)
+    path = F.regexp_extract(target, r"(?s)^[^?#]*", 0)
+    folder = F.regexp_extract(url_path(page), r"(?s)^.*/", 0)
+    place = F.when(path == "", url_path(page)).otherwise(
+        _without_dots(F.when(path.startswith("/"), path).when(folder == "", F.concat(F.lit("/"), path)).otherwise(F.concat(folder, path)))
+    )
+    return (
+        F.when((target == "") | target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(page, r"(?s)^(.*?:)//", 1), target))
+        .when(target.startswith("#"), page)
+        .otherwise(F.concat(site, place, F.regexp_extract(target, r"(?s)^[^?#]*(.*)", 1)))
+    )
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """Edges ``page, alias`` between addresses: canonical links and immediate redirects in the markup."""
     canonical = F.filter(
@@ -76,8 +106,9 @@ def alias_links(pages: DataFrame) -> DataFrame:
             lambda tag: F.regexp_extract(tag, r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1),
         ),
     )
-    found = pages.select(same_address(F.col("url")).alias("page"), F.explode(targets).alias("target"))
-    return found.select("page", same_address(F.regexp_replace("target", "&amp;", "&")).alias("alias")).where(
+    found = pages.select("url", F.explode(targets).alias("target"))
+    alias = full_url(F.regexp_replace("target", "&amp;", "&"), F.col("url"))
+    return found.select(same_address(F.col("url")).alias("page"), same_address(alias).alias("alias")).where(
         (F.col("page") != "") & (F.col("alias") != "")
     )
 
@@ -108,7 +139,10 @@ def filter_urls(
     links = alias_links(pages)
     if redirects is not None:
         links = links.unionByName(
-            redirects.select(same_address(F.col("from_url")).alias("page"), same_address(F.col("to_url")).alias("alias"))
+            redirects.select(
+                same_address(F.col("from_url")).alias("page"),
+                same_address(full_url(F.col("to_url"), F.col("from_url"))).alias("alias"),
+            )
         )
     groups = connected_components(saved(links.where((F.col("page") != "") & (F.col("alias") != "")), "links"))
     # Every address of a group with its root; an address outside all links is its own group.

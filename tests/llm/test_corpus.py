@@ -295,6 +295,23 @@ def test_short_lines_of_its_own_keep_a_document(spark):
     assert kept == {1: texts[1], 2: "今日は雨です", 5: "First poem"}
 
 
+def test_links_without_a_host(spark):
+    page = "http://a.org/en/b/c?q=1#f"
+    targets = {
+        "/de/x": "http://a.org/de/x", "//b.com/x": "http://b.com/x", "x?y": "http://a.org/en/b/x?y", "../x/./": "http://a.org/en/x/",
+        "../../../..": "http://a.org/", "?z": "http://a.org/en/b/c?z", "#top": page, "https://c.net/..": "https://c.net/..", "mailto:x": "mailto:x", "": "",
+    }
+    df = spark.createDataFrame([(t, page) for t in targets] + [("x", "http://a.org")], "target string, page string")
+    assert [r[0] for r in df.select(urls.full_url(F.col("target"), F.col("page"))).collect()] == [*targets.values(), "http://a.org/x"]
+    rows = [
+        (1, "http://www.example.com/en/1", '<link rel="canonical" href="/de/1">'),
+        (2, "http://www.example.com/en/2", '<meta http-equiv="refresh" content="0; url=../de/2">'),
+        (3, "http://c.org/3", '<link rel=canonical href=//spam.net/3>'), (4, "http://c.org/4", '<link rel=canonical href="/5">'),
+    ]
+    got = urls.filter_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.verdict for r in got} == {1: "block", 2: "block", 3: "block", 4: "allow"}
+
+
 def test_stages_keep_columns_and_clean_documents(spark, docs, tmp_path):
     spark.createDataFrame([(1, TEXTS[5])], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     kept = docs
