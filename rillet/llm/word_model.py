@@ -34,12 +34,15 @@ CLASS_BUCKETS, MEMBER_BUCKETS = 1 << 13, 1 << 14
 # can't be more of them than this number. The counts of rarer words come from a join.
 COMMON_WORDS = 1 << 19
 
-# The weights are fitted on about so many texts, chosen by a hash of doc_id, dealt to
-# PARTS tasks; after each round over the texts the tasks' changes are averaged.
-TRAINING_TEXTS, PARTS, ROUNDS = 4000, 8, 4
+# The weights are fitted on all texts, in parts of about PART_TOKENS words each but at
+# least PARTS of them; after each round over the texts the parts' changes are averaged.
+PART_TOKENS, PARTS, ROUNDS = 1 << 19, 8, 4
 BATCH, RATE = 512, 0.25
 
 CHUNK = 20_000  # tokens scored at a time
+STEPS = 1 << 20  # changes of weights are added up in steps of one STEPS-th, so their order makes no difference
+
+_MOVES = [f"move_{i}" for i in range(MEMBERS)]
 
 END = b""  # closes every text; no word is empty
 
@@ -138,12 +141,12 @@ class WordModel:
 
     def _logs(self, symbols: np.ndarray, of_class: np.ndarray, of_member: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         class_weights, member_weights, class_shares, member_shares = self.weights
-        classes = class_weights[of_class[:, 0]] + class_shares
+        classes = class_weights.take(of_class[:, 0], axis=0) + class_shares
         for k in range(1, of_class.shape[1]):
-            classes += class_weights[of_class[:, k]]
+            classes += class_weights.take(of_class[:, k], axis=0)
         members = member_shares[symbols // MEMBERS]
         for k in range(of_member.shape[1]):
-            members += member_weights[of_member[:, k]]
+            members += member_weights.take(of_member[:, k], axis=0)
         return _softmax_logs(classes), _softmax_logs(members)
 
     def log_probabilities(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -159,7 +162,13 @@ class WordModel:
 
     def learn(self, symbols: np.ndarray, starts: np.ndarray, seen: list[np.ndarray]) -> None:
         """One round of gradient steps; ``seen`` sums each bucket's squared gradients and slows its steps."""
-        of_class, of_member = self.contexts(symbols, starts)
+        for at in range(0, len(symbols), 40 * BATCH):
+            left, right = max(at - 3, 0), at + 40 * BATCH  # features reach three words back
+            near = starts[np.searchsorted(starts, left, "right") - 1 : np.searchsorted(starts, right)]
+            buckets = self.contexts(symbols[left:right].astype(np.int64), np.maximum(near - left, 0))
+            self._descend(symbols[at:right].astype(np.int64), *(b[at - left :] for b in buckets), seen)
+
+    def _descend(self, symbols: np.ndarray, of_class: np.ndarray, of_member: np.ndarray, seen: list[np.ndarray]) -> None:
         for at in range(0, len(symbols), BATCH):
             part = slice(at, at + BATCH)
             logs = self._logs(symbols[part], of_class[part], of_member[part])
@@ -170,14 +179,53 @@ class WordModel:
                 order = np.argsort(buckets.ravel(), kind="stable")
                 rows = buckets.ravel()[order]
                 first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-                slope = np.add.reduceat(error[order // buckets.shape[1]], first, axis=0)
+                slope = np.add.reduceat(error.take(order // buckets.shape[1], axis=0), first, axis=0)
                 rows = rows[first]
-                seen[which][rows] += slope**2
-                self.weights[which][rows] -= RATE * slope / np.sqrt(seen[which][rows] + 1)
+                squares = seen[which].take(rows, axis=0) + slope**2
+                seen[which][rows] = squares
+                self.weights[which][rows] -= RATE * slope / np.sqrt(squares + 1)
+
+
+def training_parts(docs: DataFrame, model: WordModel, part_tokens: int = PART_TOKENS) -> DataFrame:
+    """All texts as symbols, dealt to parts by doc_id: a written table ``symbols, sizes`` with a row for each part."""
+    known = docs.sparkSession.sparkContext.broadcast(WordModel(symbols=model.symbols))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [known.value.read(tokens(t.as_py())).astype(np.uint16).tobytes() for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["doc_id", "symbols"])
+
+    def pack(table: pa.Table) -> pa.Table:
+        rows = sorted(zip(table["doc_id"].to_pylist(), table["symbols"].to_pylist()), key=lambda r: (r[0] is None, r[0] or 0, r[1]))
+        sizes = np.array([len(symbols) // 2 for _, symbols in rows], np.int64)
+        return pa.table({"symbols": pa.array([b"".join(r[1] for r in rows)], pa.binary()), "sizes": pa.array([sizes.tobytes()], pa.binary())})
+
+    parts = max(PARTS, math.ceil(model.total / part_tokens))
+    texts = _text_bytes(docs).mapInArrow(read, "doc_id long, symbols binary")
+    dealt = texts.groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("part"))
+    return saved(dealt.applyInArrow(lambda _, table: pack(table), "symbols binary, sizes binary"), "training-parts")
+
+
+def _improve(model):
+    """Changes of the weights by one round over each part: ``bucket`` and a column for each of its weights."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for symbols, sizes in zip(*batch.columns):
+                own = WordModel(weights=[w.copy() for w in model.value.weights])
+                sizes = np.frombuffer(sizes.as_py(), np.int64)
+                own.learn(np.frombuffer(symbols.as_py(), np.uint16), np.cumsum(sizes) - sizes, [np.zeros_like(w) for w in own.weights[:2]])
+                moves = np.concatenate([w - v for w, v in zip(own.weights[:2], model.value.weights)])
+                moves = np.rint(moves * STEPS).astype(np.int32)
+                touched = np.flatnonzero(moves.any(axis=1))
+                columns = [touched.astype(np.int32), *moves[touched].T]
+                yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], ["bucket", *_MOVES])
+
+    return run
 
 
-def train(docs: DataFrame, counts: DataFrame, training_texts: int = TRAINING_TEXTS) -> WordModel:
-    """Fit the model. Counts cover all of ``docs``, the weights a sample of about ``training_texts`` texts."""
+def train(docs: DataFrame, counts: DataFrame, part_tokens: int = PART_TOKENS) -> WordModel:
+    """Fit the model to all of ``docs``, whose words are counted in ``counts``."""
     total, distinct = counts.agg(F.sum("n"), F.count("*")).first()
     model = WordModel(total or 0, distinct)
     top = counts.orderBy(F.desc("n"), "word").limit(WORDS).collect()
@@ -196,27 +244,15 @@ def train(docs: DataFrame, counts: DataFrame, training_texts: int = TRAINING_TEX
     model.ending_mass = np.log10(sizes[WORDS:] + 0.5 * (kinds + 1))
     model.start(sizes)
 
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    sample = _text_bytes(docs.where(place < min(1.0, training_texts / max(docs.count(), 1))))
-    sample = saved(sample.withColumn("part", F.pmod(F.hash("doc_id"), F.lit(PARTS))), "training-texts")
-    context = docs.sparkSession.sparkContext
+    parts = training_parts(docs, model, part_tokens)
     for _ in range(ROUNDS):
-        shared = context.broadcast(model)
-
-        def improve(table: pa.Table) -> pa.Table:
-            own = shared.value
-            own = WordModel(symbols=own.symbols, weights=[w.copy() for w in own.weights])
-            seen = [np.zeros_like(w) for w in own.weights[:2]]
-            texts = [own.read(tokens(t)) for _, t in sorted(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()), key=str)]
-            own.learn(np.concatenate(texts), np.cumsum([0, *map(len, texts)])[:-1], seen)
-            changes = [(w - v).astype(np.float16).tobytes() for w, v in zip(own.weights[:2], shared.value.weights)]
-            return pa.table({"of_class": pa.array(changes[:1], pa.binary()), "of_member": pa.array(changes[1:], pa.binary())})
-
-        changes = sample.groupBy("part").applyInArrow(improve, "of_class binary, of_member binary").collect()
-        for which, weight in enumerate(model.weights[:2]):
-            moves = np.stack([np.frombuffer(c[which], np.float16).reshape(weight.shape) for c in changes]) if changes else np.zeros((1, *weight.shape))
-            touched = (moves != 0).any(axis=2).sum(axis=0)
-            weight += moves.sum(axis=0, dtype=np.float32) / np.maximum(touched, 1)[:, None]
+        shared = docs.sparkSession.sparkContext.broadcast(WordModel(weights=model.weights))
+        moved = parts.mapInArrow(_improve(shared), ", ".join(["bucket int", *(f"{m} int" for m in _MOVES)]))
+        mean = moved.groupBy("bucket").agg(*((F.sum(m) / F.count("*") / STEPS).alias(m) for m in _MOVES)).toArrow()
+        moves = np.zeros((CLASS_BUCKETS + MEMBER_BUCKETS, MEMBERS), np.float32)
+        moves[mean["bucket"].to_numpy()] = np.stack([mean[m].to_numpy() for m in _MOVES], 1)
+        model.weights[0] += moves[:CLASS_BUCKETS]
+        model.weights[1] += moves[CLASS_BUCKETS:]
         shared.unpersist()
     return model
 

@@ -312,6 +312,30 @@ def test_links_without_a_host(spark):
     assert {r.page_id: r.verdict for r in got} == {1: "block", 2: "block", 3: "block", 4: "allow"}
 
 
+def test_word_model_learns_from_every_text(spark):
+    ready(spark)
+    many = spark.range(9000).select(F.col("id").alias("doc_id"), F.concat(F.lit("so it is "), F.col("id") % 7).alias("text"))
+    counts = word_model.count_words(many)
+    model = word_model.train(many, counts, part_tokens=3000)
+    parts = word_model.training_parts(many, model, part_tokens=3000).collect()
+    assert len(parts) == 15 and sum(len(p.symbols) // 2 for p in parts) == model.total == 45_000
+    assert sum(len(p.sizes) // 8 for p in parts) == 9000
+    own = word_model.WordModel(symbols=model.symbols, weights=model.weights)
+    assert own.log_probabilities(own.read([b"so", b"it", b"is"]), np.array([0])).sum() > -0.5
+
+
+def test_long_texts_are_learned_in_pieces():
+    rng = np.random.default_rng(1)
+    symbols, starts = rng.integers(0, 900, 50_000), np.array([0, 5, 20_479, 20_481, 30_000])
+    whole, pieces = word_model.WordModel(), word_model.WordModel()
+    for model in (whole, pieces):
+        model.start(np.ones(word_model.SYMBOLS))
+    seen = [[np.zeros_like(w) for w in whole.weights[:2]] for _ in range(2)]
+    whole._descend(symbols, *whole.contexts(symbols, starts), seen[0])
+    pieces.learn(symbols.astype(np.uint16), starts, seen[1])
+    assert all((a == b).all() for a, b in zip(whole.weights, pieces.weights))
+
+
 def test_stages_keep_columns_and_clean_documents(spark, docs, tmp_path):
     spark.createDataFrame([(1, TEXTS[5])], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     kept = docs
