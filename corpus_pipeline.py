@@ -13,6 +13,9 @@ from rillet.llm import benchmarks, byte_pairs, fingerprints, languages, lines
 from rillet.llm.work import ready, saved, sized
 from rillet.session import read_table, unique_name
 
+# Shorter lines are taken for headings, list marks and sign-offs.
+HEADING_CHARS = 20
+
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without the rows whose doc_id is in the one column of ``rejected``."""
@@ -30,10 +33,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave every line in the first document that has it.
 
-    Short lines (headings, list marks, sign-offs) recur by nature and stay. Documents
+    Lines shorter than HEADING_CHARS recur by nature and stay. Documents
     that lose lines go if every line left is blank or stands in earlier documents too.
     """
-    found = lines.drop_repeated_lines(docs)
+    found = lines.drop_repeated_lines(docs, min_chars=HEADING_CHARS)
     left = found.where((F.col("n_removed") == 0) | F.col("has_new"))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return left.select(*(changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))

@@ -163,15 +163,23 @@ def test_letters_apart(spark):
     assert [r[0] for r in got] == [7 + 1 + 8, 2, 4, 0]
 
 
-def test_repeated_lines(docs, no_docs):
-    got, seen = by_id(lines.drop_repeated_lines(docs)), []
-    for i, text in enumerate(TEXTS):
+@pytest.mark.parametrize("min_chars", [0, 20])
+def test_repeated_lines(docs, no_docs, min_chars):
+    short = docs.sparkSession.createDataFrame([(100, "Un.\n今日は雨です\n\n"), (101, "今日は雨です\n今日は雪です\n\nUn.")], "doc_id long, text string")
+    texts = dict(enumerate(TEXTS)) | {r.doc_id: r.text for r in short.collect()}
+    got, seen = by_id(lines.drop_repeated_lines(docs.select("doc_id", "text").unionByName(short), min_chars=min_chars)), []
+    equal = set()
+    for i, text in texts.items():
         if text is None:
             assert (got[i].text, got[i].n_lines, got[i].n_removed) == (None, 0, 0)
             continue
         kept = []
         for line in text.split("\n"):
-            if len(line) < 20 or not any(abs(len(line) - len(k)) <= 2 and distance(line, k) <= 2 for k in seen):
+            if len(line) < 20:
+                if min_chars or not line.strip() or line not in equal:
+                    kept.append(line)
+                equal.add(line)
+            elif not any(abs(len(line) - len(k)) <= 2 and distance(line, k) <= 2 for k in seen):
                 kept.append(line)
             if len(line) >= 20 and line not in seen and len(line) < 5000:
                 seen.append(line)
@@ -269,6 +277,30 @@ def test_word_model(docs, no_docs):
     assert word_model.score_texts(no_docs, word_model.train(no_docs, none), none).count() == 0
 
 
+def test_word_model_learns_from_every_text(spark):
+    ready(spark)
+    many = spark.range(9000).select(F.col("id").alias("doc_id"), F.concat(F.lit("so it is "), F.col("id") % 7).alias("text"))
+    counts = word_model.count_words(many)
+    model = word_model.train(many, counts, part_tokens=3000)
+    parts = word_model.training_parts(many, model, part_tokens=3000).collect()
+    assert len(parts) == 15 and sum(len(p.symbols) // 2 for p in parts) == model.total == 45_000
+    assert sum(len(p.sizes) // 8 for p in parts) == 9000
+    own = word_model.WordModel(symbols=model.symbols, weights=model.weights)
+    assert own.log_probabilities(own.read([b"so", b"it", b"is"]), np.array([0])).sum() > -0.5
+
+
+def test_long_texts_are_learned_in_pieces():
+    rng = np.random.default_rng(1)
+    symbols, starts = rng.integers(0, 900, 50_000), np.array([0, 5, 20_479, 20_481, 30_000])
+    whole, pieces = word_model.WordModel(), word_model.WordModel()
+    for model in (whole, pieces):
+        model.start(np.ones(word_model.SYMBOLS))
+    seen = [[np.zeros_like(w) for w in whole.weights[:2]] for _ in range(2)]
+    whole._descend(symbols, *whole.contexts(symbols, starts), seen[0])
+    pieces.learn(symbols.astype(np.uint16), starts, seen[1])
+    assert all((a == b).all() for a, b in zip(whole.weights, pieces.weights))
+
+
 def test_url_rules_and_aliases(spark):
     link = '<link rel="canonical" href="{}">'
     rows = [
@@ -286,15 +318,6 @@ def test_url_rules_and_aliases(spark):
     assert urls.filter_urls(table.limit(0)).count() == 0
 
 
-def test_short_lines_of_its_own_keep_a_document(spark):
-    ready(spark)
-    footer = "All rights reserved by the publisher of this page"
-    texts = {1: f"First poem\n{footer}", 2: f"今日は雨です\n{footer}", 3: f"First poem\n \n{footer}", 4: f"\u3000\n{footer}", 5: "First poem"}
-    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
-    kept = {r.doc_id: r.text for r in corpus_pipeline.remove_repeated_lines(spark, docs, "").collect()}
-    assert kept == {1: texts[1], 2: "今日は雨です", 5: "First poem"}
-
-
 def test_links_without_a_host(spark):
     page = "http://a.org/en/b/c?q=1#f"
     targets = {
@@ -312,28 +335,13 @@ def test_links_without_a_host(spark):
     assert {r.page_id: r.verdict for r in got} == {1: "block", 2: "block", 3: "block", 4: "allow"}
 
 
-def test_word_model_learns_from_every_text(spark):
+def test_short_lines_of_its_own_keep_a_document(spark):
     ready(spark)
-    many = spark.range(9000).select(F.col("id").alias("doc_id"), F.concat(F.lit("so it is "), F.col("id") % 7).alias("text"))
-    counts = word_model.count_words(many)
-    model = word_model.train(many, counts, part_tokens=3000)
-    parts = word_model.training_parts(many, model, part_tokens=3000).collect()
-    assert len(parts) == 15 and sum(len(p.symbols) // 2 for p in parts) == model.total == 45_000
-    assert sum(len(p.sizes) // 8 for p in parts) == 9000
-    own = word_model.WordModel(symbols=model.symbols, weights=model.weights)
-    assert own.log_probabilities(own.read([b"so", b"it", b"is"]), np.array([0])).sum() > -0.5
-
-
-def test_long_texts_are_learned_in_pieces():
-    rng = np.random.default_rng(1)
-    symbols, starts = rng.integers(0, 900, 50_000), np.array([0, 5, 20_479, 20_481, 30_000])
-    whole, pieces = word_model.WordModel(), word_model.WordModel()
-    for model in (whole, pieces):
-        model.start(np.ones(word_model.SYMBOLS))
-    seen = [[np.zeros_like(w) for w in whole.weights[:2]] for _ in range(2)]
-    whole._descend(symbols, *whole.contexts(symbols, starts), seen[0])
-    pieces.learn(symbols.astype(np.uint16), starts, seen[1])
-    assert all((a == b).all() for a, b in zip(whole.weights, pieces.weights))
+    footer = "All rights reserved by the publisher of this page"
+    texts = {1: f"First poem\n{footer}", 2: f"今日は雨です\n{footer}", 3: f"First poem\n \n{footer}", 4: f"\u3000\n{footer}", 5: "First poem"}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    kept = {r.doc_id: r.text for r in corpus_pipeline.remove_repeated_lines(spark, docs, "").collect()}
+    assert kept == {1: texts[1], 2: "今日は雨です", 5: "First poem"}
 
 
 def test_stages_keep_columns_and_clean_documents(spark, docs, tmp_path):
