@@ -17,6 +17,12 @@ RAREST = 3
 # How far a word may stand from its place in a window for a proximity match.
 SLACK = 2
 
+# Postings are looked up by stretches of 2^6 words.
+STRETCH_BITS = 6
+
+# Windows are wide rows, so fewer of them than of others may be broadcast.
+WINDOWS_TO_BROADCAST = 200_000
+
 
 def word_list(text: Column) -> Column:
     """Words of ASCII letters and digits, in lower case, and all characters beyond ASCII."""
@@ -24,27 +30,28 @@ def word_list(text: Column) -> Column:
 
 
 def item_windows(items: DataFrame, words: int = WINDOW_WORDS) -> DataFrame:
-    """Every different run of ``words`` words in the items: ``phrase, size, items``.
+    """Every different run of ``words`` words in the items: ``window, phrase, items``, as a written table.
 
-    A shorter item is one run; an item without words has none. ``items`` lists
-    the ids, as text, of the items with that run.
+    A shorter item is one run; an item without words has none. ``window`` numbers
+    the runs; ``items`` lists the ids, as text, of the items with that run.
     """
     split = items.select(F.col("item_id").cast("string"), word_list(F.col("text")).alias("all")).where(F.size("all") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("all") - (words - 1), F.lit(1)))
     runs = split.select("item_id", F.explode(F.transform(starts, lambda i: F.slice("all", i, words))).alias("phrase"))
-    return runs.groupBy("phrase").agg(F.collect_set("item_id").alias("items"))
+    found = runs.groupBy("phrase").agg(F.collect_set("item_id").alias("items"))
+    return saved(found.select(F.monotonically_increasing_id().alias("window"), "phrase", "items"), "windows")
 
 
-def _with_rarest(windows: DataFrame, counts: DataFrame, rarest: int) -> DataFrame:
-    """Windows with ``anchors``: their rarest words, each with its place. Windows with a word that no document has go."""
-    placed = windows.select("phrase", F.posexplode("phrase").alias("at", "term"))
-    ranked = (
+def rarest_words(windows: DataFrame, counts: DataFrame, rarest: int = RAREST) -> DataFrame:
+    """``window, anchors``: each window's rarest words, with their places. Windows with a word that no document has go."""
+    placed = windows.select("window", F.posexplode("phrase").alias("at", "term"))
+    return (
         placed.join(counts, "term", "left")
-        .groupBy("phrase")
+        .groupBy("window")
         .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "at", "term"))).alias("ranked"))
         .where(F.col("ranked")[0]["n"] > 0)
+        .select("window", F.slice("ranked", 1, rarest).alias("anchors"))
     )
-    return windows.join(ranked, "phrase").select("phrase", "items", F.slice("ranked", 1, rarest).alias("anchors"))
 
 
 def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -53,25 +60,40 @@ def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return saved(words.join(sized(terms), "term").select("term", "doc_id", "at"), "postings")
 
 
-def proximity_matches(index: DataFrame, windows: DataFrame, slack: int = SLACK) -> DataFrame:
-    """Places ``doc_id, start, phrase, items`` where the rarest words of a window stand near their places.
+def proximity_matches(index: DataFrame, anchored: DataFrame, slack: int = SLACK) -> DataFrame:
+    """Places ``doc_id, start, window`` where the rarest words of a window stand near their places.
 
     Starts from the postings of each window's rarest word, shifted to where the
     window would begin, and intersects them with the shifted postings of the next
-    rarest ones; each may be off by up to ``slack`` words.
+    rarest ones; each may be off by up to ``slack`` words. Postings meet by document,
+    word and stretch of text, so only places at the edge of a stretch are looked up twice.
     """
+    anchored = sized(anchored, WINDOWS_TO_BROADCAST)
     first = F.col("anchors")[0]
-    found = index.join(windows.withColumn("term", first["term"]), "term").select(
-        "doc_id", (F.col("at") - first["at"]).alias("start"), "phrase", "items", "anchors"
+    found = index.join(anchored.withColumn("term", first["term"]), "term").select(
+        "doc_id", (F.col("at") - first["at"]).alias("start"), "window"
     )
+    stretches = index.withColumn("stretch", F.shiftright("at", STRETCH_BITS))
     for k in range(1, RAREST):
         anchor = F.get("anchors", F.lit(k))
-        more = F.size("anchors") > k
-        around = F.transform(F.sequence(F.lit(-slack), F.lit(slack)), lambda d: F.col("start") + anchor["at"] + d)
-        spread = found.where(more).withColumn("term", anchor["term"]).withColumn("at", F.explode(around))
-        joined = spread.join(index, ["doc_id", "term", "at"], "left_semi").select(*found.columns).distinct()
-        found = found.where(~more).unionByName(joined)
-    return found.drop("anchors")
+        wanted = found.join(anchored, "window").select(
+            *found.columns, anchor["term"].alias("term"), (F.col("start") + anchor["at"]).alias("place")
+        )
+        edges = F.array(*(F.shiftright(F.col("place") + d, STRETCH_BITS) for d in (-slack, slack)))
+        spread = wanted.where(F.col("term").isNotNull()).withColumn("stretch", F.explode(F.array_distinct(edges)))
+        near = F.abs(F.col("at") - F.col("place")) <= slack
+        joined = spread.alias("s").join(
+            stretches.alias("i"),
+            (F.col("s.doc_id") == F.col("i.doc_id"))
+            & (F.col("s.term") == F.col("i.term"))
+            & (F.col("s.stretch") == F.col("i.stretch"))
+            & near,
+            "left_semi",
+        )
+        found = wanted.where(F.col("term").isNull()).select(*found.columns).unionByName(
+            joined.select(*found.columns).distinct()
+        )
+    return found
 
 
 def find_benchmark_text(
@@ -93,17 +115,18 @@ def find_benchmark_text(
     counted; an item that comes twice counts once. Documents need a doc_id each;
     rows without one have no matches. Other columns are ignored.
     """
-    windows = saved(item_windows(items, words), "windows")
+    windows = item_windows(items, words)
     terms = saved(windows.select(F.explode("phrase").alias("term")).distinct(), "terms")
     said = docs.select(F.explode(word_list(F.col("text"))).alias("term"))
     counts = saved(said.join(sized(terms), "term").groupBy("term").agg(F.count("*").alias("n")), "term-counts")
-    anchored = saved(_with_rarest(windows, counts, RAREST), "anchors")
+    anchored = saved(rarest_words(windows, counts), "anchors")
     anchors = saved(anchored.select(F.explode("anchors.term").alias("term")).distinct(), "anchor-terms")
     index = build_index(docs.where(F.col("doc_id").isNotNull()), anchors)
     near = saved(proximity_matches(index, anchored, slack), "matches")
 
     suspects = saved(near.select("doc_id").distinct(), "suspects")
-    places = near.groupBy("doc_id").agg(F.collect_list(F.struct("start", "phrase", "items")).alias("places"))
+    known = near.join(sized(windows, WINDOWS_TO_BROADCAST), "window")
+    places = known.groupBy("doc_id").agg(F.collect_list(F.struct("start", "phrase", "items")).alias("places"))
     compared = (
         docs.join(sized(suspects), "doc_id", "left_semi")
         .select("doc_id", word_list(F.col("text")).alias("said"))
