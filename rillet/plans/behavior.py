@@ -11,7 +11,7 @@ retries stored at other offsets are separate messages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.strings import shard_bucket
@@ -58,6 +58,57 @@ def quarantined_behavior(records: DataFrame) -> DataFrame:
     )
 
 
+def audit_topic(records: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Per partition of a topic dump: how many records and messages, gaps, and what is wrong with them.
+
+    Returns ``partition, records`` (copies included), ``messages`` (distinct
+    offsets), ``first_offset, last_offset, missing`` (offsets between these that the
+    dump lacks), ``tombstones, valid, invalid`` and ``late`` (valid messages that
+    arrived more than ``delay`` after their event time). Copies are first merged by
+    (partition, offset), which spreads a hot partition over all tasks, and the gaps
+    follow from counts, so nothing is sorted.
+    """
+    late = F.col("arrival") > F.col("rowtime") + F.expr(f"INTERVAL {delay}")
+    messages = (
+        decode_behavior(records)
+        .groupBy("partition", "offset")
+        .agg(F.count(F.lit(1)).alias("copies"), F.any_value("reason").alias("reason"), F.any_value(late).alias("late"))
+    )
+    valid, tombstone = F.col("reason").isNull(), F.coalesce(F.col("reason") == "tombstone", F.lit(False))
+    counted = messages.groupBy("partition").agg(
+        F.sum("copies").alias("records"),
+        F.count(F.lit(1)).alias("messages"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+        F.count_if(tombstone).alias("tombstones"),
+        F.count_if(valid).alias("valid"),
+        F.count_if(~valid & ~tombstone).alias("invalid"),
+        F.count_if(valid & F.col("late")).alias("late"),
+    )
+    missing = F.col("last_offset") - F.col("first_offset") + 1 - F.col("messages")
+    return counted.select(
+        "partition", "records", "messages", "first_offset", "last_offset",
+        missing.alias("missing"), "tombstones", "valid", "invalid", "late",
+    )
+
+
+def missing_offsets(records: DataFrame) -> DataFrame:
+    """The gaps themselves: ``partition, first_missing, last_missing``, one row per run of absent offsets.
+
+    A run begins behind an offset without a successor and ends before one without a
+    predecessor. These edges are as few as the gaps; only they are put in order.
+    """
+    held = records.select("partition", "offset").distinct()
+    neighbours = held.select("partition", (F.col("offset") + 1).alias("offset"))
+    edges = neighbours.join(held, ["partition", "offset"], "left_anti").select("partition", "offset", F.lit(True).alias("opens"))
+    starts = held.join(neighbours, ["partition", "offset"], "left_anti").select("partition", "offset", F.lit(False).alias("opens"))
+    following = Window.partitionBy("partition").orderBy("offset", F.desc("opens"))
+    paired = edges.unionByName(starts).withColumn("next", F.lead("offset").over(following))
+    return paired.where("opens AND next IS NOT NULL").select(
+        "partition", F.col("offset").alias("first_missing"), (F.col("next") - 1).alias("last_missing")
+    )
+
+
 def decoded_table(records: DataFrame, columns: list[str]) -> DataFrame:
     """Valid messages with the wanted columns, decoded once and checkpointed.
 
@@ -182,6 +233,12 @@ def behavior_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantined_behavior(read_behavior_topic(spark, tables_dir))
 
 
+def topic_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps, copies, tombstones, invalid and late messages of the topic dump, per partition."""
+    prepare(spark)
+    return audit_topic(read_behavior_topic(spark, tables_dir))
+
+
 def uncategorised_behavior(messages: DataFrame) -> DataFrame:
     """Valid messages left out of the category report: category_id is not an integer."""
     return messages.where(shard_bucket(F.col("category_id"), 10).isNull()).select(
@@ -274,3 +331,16 @@ SELECT user_id, min(rowtime) AS session_start, max(rowtime) + INTERVAL 10 MINUTE
 FROM s GROUP BY user_id, sid
 HAVING max(rowtime) + INTERVAL 10 MINUTE <= (SELECT c FROM cut)
 """
+
+TOPIC_AUDIT_SQL = f"""
+WITH r AS (
+  SELECT partition, "offset", count(*) AS copies, bool_or(value IS NULL) AS tombstone FROM user_behavior GROUP BY ALL
+)
+SELECT partition, sum(copies)::BIGINT AS records, count(*) AS messages,
+       min("offset") AS first_offset, max("offset") AS last_offset,
+       max("offset") - min("offset") + 1 - count(*) AS missing,
+       count(*) FILTER (tombstone) AS tombstones, count(rowtime) AS valid,
+       count(*) FILTER (NOT tombstone AND rowtime IS NULL) AS invalid,
+       count(*) FILTER (arrival > rowtime + INTERVAL 60 SECOND) AS late
+FROM r LEFT JOIN ({DECODED_BEHAVIOR_SQL}) USING (partition, "offset") GROUP BY partition
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.aggregates import truncated_div
-from rillet.operators.changelog import anomalies, fold
+from rillet.operators.changelog import anomalies, fold, history
 from rillet.session import prepare, read_table
 
 ROW = ["a", "b", "c"]
@@ -28,6 +28,12 @@ def changelog_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomalies(read_changes(spark, tables_dir), ROW)
 
 
+def changelog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log as periods: which rows the table held from which position to which, with their copies."""
+    prepare(spark)
+    return history(read_changes(spark, tables_dir), ROW)
+
+
 def aggregates_over_current(current: DataFrame) -> DataFrame:
     """Count, mean of b and weighted average of b by c per account, each row weighted by its copies."""
     k = F.col("copies")
@@ -56,6 +62,14 @@ CURRENT_ROWS_SQL = """
 SELECT a, b, c, sum(CASE WHEN is_add THEN 1 ELSE -1 END)::BIGINT AS copies
 FROM order_changes GROUP BY a, b, c HAVING sum(CASE WHEN is_add THEN 1 ELSE -1 END) > 0
 """
+ROW_PERIODS_SQL = """
+SELECT * FROM (
+  SELECT a, b, c,
+         (sum(CASE WHEN is_add THEN 1 ELSE -1 END) OVER (PARTITION BY a, b, c ORDER BY seq))::BIGINT AS copies,
+         seq AS valid_from, lead(seq) OVER (PARTITION BY a, b, c ORDER BY seq) AS valid_to
+  FROM order_changes
+) WHERE copies > 0
+"""
 CURRENT_AGGREGATES_SQL = f"""
 WITH cur AS ({CURRENT_ROWS_SQL})
 SELECT a, sum(copies)::BIGINT AS cnt,

@@ -25,7 +25,6 @@ TOPIC_RECORD_SCHEMA = (
 ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 
 
-_MESSAGES = "ARRAY<MAP<STRING, VARIANT>>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -94,31 +93,33 @@ def decode_json_messages(
     every field as a string, a number or null, and the time field is an ISO-8601
     date-time text. Numbers come back as their text; strings are kept exactly.
 
-    Each value is parsed once, inside a generator: filters on the decoded fields then
-    cannot be pushed below the parse and re-run it per test.
+    Other fields are ignored, whatever they hold. Each value is parsed and checked
+    once, inside generators: filters on the decoded fields can't be pushed below
+    them and re-run them per test.
     """
     text = F.col("value").cast("string")
+    shape = "ARRAY<STRUCT<" + ", ".join(f"`{f}`: VARIANT" for f in fields) + ">>"
+    # In brackets, text behind the object makes the whole value invalid or a longer list.
+    all_parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), shape, _STRICT)
     parsed = records.select(
         "partition",
         "offset",
         F.col("timestamp").alias("arrival"),
         text.alias("value"),
-        F.inline(F.array(F.struct(F.from_json(F.concat(F.lit("["), text, F.lit("]")), _MESSAGES, _STRICT).alias("_all")))),
+        F.inline(F.array(F.struct(all_parsed.alias("_all")))),
     )
-    # In brackets, text behind the object makes the whole value invalid or a longer list.
-    msg = F.when(F.size("_all") == 1, F.get("_all", F.lit(0)))
+    whole = (F.size("_all") == 1) & F.rtrim(F.col("value"), F.lit(" \t\r\n")).endswith("}")
+    msg = F.when(whole, F.get("_all", F.lit(0)))
 
     def field(name: str) -> Column:
-        return F.variant_get(F.element_at(msg, F.lit(name)), "$", "string")
+        return F.variant_get(msg.getField(name), "$", "string")
 
-    has_all = F.lit(True)
-    for f in fields:
-        has_all = has_all & F.map_contains_key(msg, f)
-    nested = F.lit(False)
+    has_all, nested = F.lit(True), F.lit(False)
     for f in fields:
-        kind = F.schema_of_variant(F.element_at(msg, F.lit(f)))
-        nested = nested | F.coalesce(kind.rlike("^(BOOLEAN|OBJECT|ARRAY)"), F.lit(False))
-    is_text = F.schema_of_variant(F.element_at(msg, F.lit(time_field))) == "STRING"
+        # A field that is JSON null is a variant; only a missing one is NULL.
+        has_all = has_all & msg.getField(f).isNotNull()
+        nested = nested | F.coalesce(F.schema_of_variant(msg.getField(f)).rlike("^(BOOLEAN|OBJECT|ARRAY)"), F.lit(False))
+    is_text = F.schema_of_variant(msg.getField(time_field)) == "STRING"
     ts_text = field(time_field)
     instant = F.when(is_text & ts_text.rlike(ISO_INSTANT_PATTERN), ts_text.try_cast("timestamp"))
     reason = (
@@ -129,10 +130,12 @@ def decode_json_messages(
         .when(ts_text.isNull(), F.lit("time is null"))
         .when(instant.isNull(), F.lit("time is not an ISO-8601 date-time text"))
     )
-    cols = [F.col("partition"), F.col("offset")]
-    cols += [field(f).alias(f) for f in fields if f != time_field]
-    cols += [instant.alias(time_column), F.col("arrival"), F.col("value"), reason.alias("reason")]
-    return parsed.select(*cols)
+    decoded = [field(f).alias(f) for f in fields if f != time_field]
+    decoded += [instant.alias(time_column), reason.alias("reason")]
+    # A generator again, so that filters on the result don't repeat the checks.
+    checked = parsed.select("partition", "offset", "arrival", "value", F.inline(F.array(F.struct(*decoded))))
+    names = [f for f in fields if f != time_field]
+    return checked.select("partition", "offset", *names, time_column, "arrival", "value", "reason")
 
 
 def encode_json(columns: Sequence[str | Column]) -> Column:

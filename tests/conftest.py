@@ -5,6 +5,7 @@ The folder holding sf0.001, sf0.01, sf0.1 and odd comes from TEST_DATA_DIR.
 
 from __future__ import annotations
 
+import datetime
 import glob
 import os
 
@@ -57,6 +58,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def normalise(df: pd.DataFrame) -> pd.DataFrame:
     df = df.copy()
     for c in df.columns:
+        if df[c].dtype == object and df[c].map(lambda v: isinstance(v, datetime.date)).any():
+            df[c] = pd.to_datetime(df[c], utc=True)
         if pd.api.types.is_datetime64_any_dtype(df[c]):
             if getattr(df[c].dt, "tz", None) is not None:
                 df[c] = df[c].dt.tz_convert("UTC").dt.tz_localize(None)

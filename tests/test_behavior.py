@@ -13,6 +13,7 @@ CASES = [
     (B.category_sales_volume, B.HOURLY_CATEGORY_VOLUME_SQL),
     (B.hourly_behavior_counts, B.HOURLY_BEHAVIOR_COUNTS_SQL),
     (B.user_sessions, B.USER_SESSIONS_SQL),
+    (B.topic_audit, B.TOPIC_AUDIT_SQL),
 ]
 
 
@@ -45,6 +46,10 @@ def test_decoder_edge_messages(spark):
         '{"user_id": "1", "item_id": "2", "category_id": "3", "behavior": "pv", "ts": ""}',
         '{"user_id": "1", "item_id": "2", "category_id": "3", "beh',
         None,
+        ok[:-1] + ', "x": {"a": 1, "a": 2}} ',
+        ok + "]",
+        ok + ", {}",
+        "[" + ok + "]",
     ]
     decoded = B.decode_behavior(_records(spark, values)).orderBy("offset").collect()
     reasons = [r["reason"] for r in decoded]
@@ -53,6 +58,8 @@ def test_decoder_edge_messages(spark):
     assert reasons[4] == reasons[5] == reasons[6] == "time is not an ISO-8601 date-time text"
     assert reasons[7] == "not a JSON object"
     assert reasons[8] == "tombstone"
+    assert reasons[9] is None and decoded[9]["item_id"] == "2"
+    assert reasons[10:] == ["not a JSON object"] * 3
     assert decoded[1]["user_id"] == "543462" and decoded[1]["behavior"] == " PV"
     assert str(decoded[1]["rowtime"]) == "2026-03-02 01:00:00.250000"
     assert decoded[2]["user_id"] is None and decoded[2]["category_id"] == " 3 "
@@ -108,3 +115,12 @@ def test_published_topic_folder_decodes_back(spark, tmp_path):
     assert_same_rows(back.toPandas(), B.behavior_decode(spark, folder).select(*cols).toPandas())
     keyed = records.where(F.col("key").isNotNull()).select(F.col("key").cast("string").alias("k"), "value")
     assert keyed.where(F.get_json_object(F.col("value").cast("string"), "$.user_id") != F.col("k")).count() == 0
+
+
+def test_audit_of_a_topic_with_gaps(spark):
+    # A topic made up for the test: offsets 2, 5 and 6 are missing, one record is stored twice.
+    records = _records(spark, [None] * 9).where("offset NOT IN (2, 5, 6)")
+    records = records.unionByName(records.where("offset = 3"))
+    row = B.audit_topic(records).first()
+    assert (row.records, row.messages, row.first_offset, row.last_offset, row.missing, row.tombstones) == (7, 6, 0, 8, 3, 6)
+    assert sorted(map(tuple, B.missing_offsets(records).collect())) == [(0, 2, 2), (0, 5, 6)]

@@ -1,8 +1,10 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import SMALL, assert_matches_sql
-from rillet.operators.changelog import anomalies, expand_copies, fold
+from rillet.operators.changelog import anomalies, as_of, expand_copies, fold, history
 from rillet.plans import changes as C
 
 
@@ -35,3 +37,21 @@ def test_fold_is_order_free_and_reports_anomalies(spark):
     reversed_log = log.orderBy(F.col("seq").desc()).repartition(3)
     assert {tuple(r[:3]): r["copies"] for r in fold(reversed_log, cols).collect()} == got
     assert expand_copies(fold(log, cols)).count() == 2
+
+
+@pytest.mark.parametrize("folder", SMALL)
+def test_history_matches_sql(spark, folder):
+    assert_matches_sql(C.changelog_history(spark, folder), folder, C.ROW_PERIODS_SQL)
+
+
+@pytest.mark.parametrize("stretch", [1, 3, 7, 1_000_000])
+def test_history_is_the_table_at_any_position(spark, stretch):
+    # A made-up log in which some rows are withdrawn before they are added.
+    rng = random.Random(stretch)
+    entries = [(p * 2, rng.random() < 0.6, rng.choice(["a", "b", None]), rng.choice([1, None])) for p in range(60)]
+    log = spark.createDataFrame(entries, "seq long, is_add boolean, a string, b int")
+    periods = history(log, ["a", "b"], stretch=stretch).cache()
+    for position in (-1, 0, 7, 40, 118, 500):
+        want = {tuple(r) for r in fold(log.where(F.col("seq") <= position), ["a", "b"]).collect()}
+        assert {tuple(r) for r in as_of(periods, position).collect()} == want
+    assert history(log.limit(0), ["a", "b"]).count() == 0
