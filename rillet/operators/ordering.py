@@ -8,8 +8,8 @@ per key, without ever gathering a key or the whole table into one task:
 2. ``monotonically_increasing_id`` tags each row with (partition, index in
    partition), and the tagged rows are checkpointed so the tags are stable even if
    tasks are re-run on other executors;
-3. one pass over each partition (``mapInPandas``) numbers the rows of each key run
-   inside the partition;
+3. with keys, one pass over each partition (``mapInPandas``) numbers the rows of each
+   key run inside the partition;
 4. only the first key of a partition can have rows in earlier partitions, so the
    rows carried in from earlier partitions form a table of at most one row per
    partition; it is broadcast (its size is bounded by the partition count) and
@@ -81,8 +81,12 @@ def with_positions(
     )
     tagged = tagged.checkpoint(eager=True)
 
-    # In-partition run numbers, in one pass over each partition (no shuffle).
-    runs = tagged.mapInPandas(_run_index(keys), T.StructType(tagged.schema.fields + [T.StructField("_run", T.LongType())]))
+    # In-partition run numbers, in one pass over each partition (no shuffle). Without
+    # keys a partition is one run, which the tags number already.
+    if not keys:
+        runs = tagged.withColumn("_run", F.col("_mid").bitwiseAND(F.lit(2**33 - 1)))
+    else:
+        runs = tagged.mapInPandas(_run_index(keys), T.StructType(tagged.schema.fields + [T.StructField("_run", T.LongType())]))
 
     # Rows carried into each partition's first key from earlier partitions.
     key_struct = F.struct(*key_cols) if keys else F.lit(0)
@@ -108,6 +112,21 @@ def with_positions(
     return joined.withColumn(name, pos.cast("bigint")).drop("_mid", "_part", "_run", "_k", "_op", "_ok", "_carry")
 
 
+def number_by_sequence(df: DataFrame, sequence: str, name: str = "pos", stretch: int = 100_000) -> DataFrame:
+    """Add a 1-based dense position by ``sequence``, a column of whole numbers without NULLs or repeats.
+
+    Each stretch of ``stretch`` numbers is counted and sorted by itself, and the
+    counts of the stretches before are added: no global sort, and no task gets more
+    than ``stretch`` rows.
+    """
+    tagged = df.withColumn("_stretch", F.floor(F.col(sequence) / F.lit(stretch)))
+    counts = tagged.groupBy("_stretch").agg(F.count(F.lit(1)).alias("_n"))
+    before = counts.select("_stretch", (F.sum("_n").over(Window.orderBy("_stretch")) - F.col("_n")).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_stretch").orderBy(sequence))
+    numbered = tagged.withColumn(name, within).join(before, "_stretch")
+    return numbered.withColumn(name, F.col(name) + F.col("_before")).drop("_stretch", "_before")
+
+
 def page(df_with_pos: DataFrame, offset: int = 0, fetch: int | None = None, pos: str = "pos") -> DataFrame:
     """Rows after the first ``offset`` positions, at most ``fetch`` of them."""
     cond = F.col(pos) > offset

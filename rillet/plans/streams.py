@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 from rillet.functions.aggregates import MeanValue
 from rillet.operators import relational as rel
 from rillet.session import is_folder, prepare, run_folder, unique_name
-from rillet.streaming.joins import outer_join_changelog, semi_join_stream
+from rillet.streaming.joins import outer_join_changelog, semi_join_stream, without_detours
+from rillet.streaming.positions import PositionedLog, SampledPrint
 from rillet.streaming.runner import prepare_streaming, read_table_stream, run_available, stream_to_table
 from rillet.streaming.sinks import KeyedTable, append_batch, document_id
 from rillet.streaming.stateful import (
@@ -34,6 +35,7 @@ from rillet.streaming.stateful import (
 
 WATERMARK = "60 seconds"
 MINUTE_US = 60_000_000
+PAIR_LOG = ["is_add", "a", "b", "e"]
 
 
 def _start(spark: SparkSession) -> None:
@@ -149,23 +151,42 @@ def stream_inner_join(spark: SparkSession, tables_dir: str, files_per_batch: int
     return stream_to_table(joined, "stream-inner-join")
 
 
+def run_outer_join(
+    spark: SparkSession, left: DataFrame, right: DataFrame, how: str, folder: str, checkpoint: str
+) -> DataFrame:
+    """Run an outer join of the pair streams over everything available and return its log, positions included."""
+    log = outer_join_changelog(left, right, "a", "d", ["a", "b"], ["e"], how)
+    sink = PositionedLog(folder)
+    run_available(log, checkpoint, foreach_batch=lambda batch, batch_id: sink.append(without_detours(batch), batch_id))
+    return sink.read(spark, log.schema)
+
+
 def _outer(spark: SparkSession, tables_dir: str, how: str, files_per_batch: int | None = None) -> DataFrame:
     _start(spark)
+    folder = run_folder(spark, f"stream-{how}-outer-join")
     left, right = pair_streams(spark, tables_dir, files_per_batch)
-    log = outer_join_changelog(left, right, "a", "d", ["a", "b"], ["e"], how)
-    return stream_to_table(log, f"stream-{how}-outer-join")
+    return run_outer_join(spark, left, right, how, f"{folder}/log", f"{folder}/checkpoint")
+
+
+def stream_outer_join_order(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The full outer join's change log with positions, to be replayed message by message.
+
+    Its ``left`` and ``both`` messages alone make up the left outer join, its
+    ``right`` and ``both`` messages the right one.
+    """
+    return _outer(spark, tables_dir, "full", files_per_batch)
 
 
 def stream_left_outer_join(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    return _outer(spark, tables_dir, "left", files_per_batch)
+    return _outer(spark, tables_dir, "left", files_per_batch).select(*PAIR_LOG)
 
 
 def stream_right_outer_join(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    return _outer(spark, tables_dir, "right", files_per_batch)
+    return _outer(spark, tables_dir, "right", files_per_batch).select(*PAIR_LOG)
 
 
 def stream_full_outer_join(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    return _outer(spark, tables_dir, "full", files_per_batch)
+    return _outer(spark, tables_dir, "full", files_per_batch).select(*PAIR_LOG)
 
 
 def stream_in_subquery(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -232,6 +253,18 @@ def order_window_distinct_max(spark: SparkSession, tables_dir: str, files_per_ba
     return stored.select("a", "window_start", "window_end", "d")
 
 
+def stream_sampled_print(
+    spark: SparkSession, tables_dir: str, files_per_batch: int | None = None, every: int = 100
+) -> DataFrame:
+    """Print one order in ``every`` while the stream runs, numbered by seq over the whole stream."""
+    _start(spark)
+    folder = run_folder(spark, "stream-sampled-print")
+    orders = order_stream(spark, tables_dir, files_per_batch)
+    sink = SampledPrint(folder, "seq", every)
+    run_available(orders, f"{folder}/checkpoint", foreach_batch=sink.write)
+    return sink.read(spark, orders.schema)
+
+
 def order_sum_upsert(
     spark: SparkSession, tables_dir: str, files_per_batch: int | None = None, ignore_sink_errors: bool = False
 ) -> DataFrame:
@@ -358,6 +391,9 @@ RUNNING_EXTREMES_SQL = _OVER_TEMPLATE.format(
 LAST_TWO_ROWS_SQL = _OVER_TEMPLATE.format(
     order="rowtime, seq", frame="ROWS BETWEEN 1 PRECEDING AND CURRENT ROW", cut=_CUT_60S
 )
+EVERY_100TH_ORDER_SQL = """
+SELECT * FROM (SELECT row_number() OVER (ORDER BY seq) AS pos, seq, a, b, c, rowtime FROM order_feed) WHERE pos % 100 = 0
+"""
 UPSERTED_SUMS_SQL = "SELECT coalesce(a, 'null') AS id, a, CAST(sum(b) AS VARCHAR) AS b FROM order_feed GROUP BY a"
 CLOSED_HOURLY_MEAN_SQL = f"""
 SELECT a, to_timestamp(floor(epoch(rowtime) / 3600) * 3600) AS w_start,

@@ -1,27 +1,25 @@
 """Stream-stream joins without a time bound.
 
-Inner joins and IN-subqueries use Spark's own stream-stream join (both sides kept in
-the state store, append output). Outer joins without a time bound cannot be
-append-only: a row with no match yet is emitted padded at once and withdrawn when
-its first match arrives. ``outer_join_changelog`` produces that change log
-(``is_add`` true adds a row, false withdraws one copy) with keyed state: both sides
-are tagged, unioned and grouped by the join key, and each key keeps its rows of
-each side (as plain Python rows, pickled; a key's groups are small, and pandas
-operations would cost more than the rows). NULL keys never match, so their rows
-are padded at once and never stored.
+All use Spark's own stream-stream join, which appends each row to its state once and
+never rewrites it. Inner joins and IN-subqueries are append-only. Outer joins can't be:
+a row with no match yet is added padded and withdrawn when its first match arrives, so
+their result is a change log (``is_add`` true adds a row, false withdraws one copy).
 """
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+# Where the rows of an outer join's change log come from: matched pairs, or one side alone.
+BOTH, LEFT, RIGHT = "both", "left", "right"
+
+
+def _seen_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Each key once, when it first appears."""
+    return rows.select(F.col(key).alias("_seen")).where(F.col("_seen").isNotNull()).dropDuplicates(["_seen"])
 
 
 def semi_join_stream(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
@@ -30,8 +28,8 @@ def semi_join_stream(left: DataFrame, right: DataFrame, left_key: str, right_key
     The right side is reduced to distinct keys first, so later right rows with a
     seen key add nothing; the join then keeps waiting left rows and seen keys.
     """
-    keys = right.select(F.col(right_key).alias("_in_key")).where(F.col("_in_key").isNotNull()).dropDuplicates(["_in_key"])
-    return left.join(keys, left[left_key] == keys["_in_key"], "inner").drop("_in_key")
+    keys = _seen_keys(right, right_key)
+    return left.join(keys, left[left_key] == keys["_seen"], "inner").drop("_seen")
 
 
 def outer_join_changelog(
@@ -43,80 +41,46 @@ def outer_join_changelog(
     right_cols: Sequence[str],
     how: str,
 ) -> DataFrame:
-    """Change log (is_add, *left_cols, *right_cols) of a left, right or full outer join."""
+    """Change log (is_add, side, *left_cols, *right_cols) of a left, right or full outer join.
+
+    ``side`` is BOTH for matched pairs, which are only ever added. Every row of an
+    outer side is added padded when it arrives and withdrawn when it joins the keys
+    that the other side has shown, which happens once. Both may fall in one
+    micro-batch: store batches through ``without_detours``. NULL keys never match.
+    """
     if how not in ("left", "right", "full"):
         raise ValueError(how)
-    pad_left = how in ("left", "full")  # unmatched left rows are emitted padded
-    pad_right = how in ("right", "full")
-    lfields = [T.StructField(f"l_{c}", left.schema[c].dataType, True) for c in left_cols]
-    rfields = [T.StructField(f"r_{c}", right.schema[c].dataType, True) for c in right_cols]
-    key_type = left.schema[left_key].dataType
-    lnames = [f.name for f in lfields]
-    rnames = [f.name for f in rfields]
-
-    def tagged(df, key, side, own):
-        cols = [F.col(key).cast(key_type).alias("_k"), F.lit(side).alias("_side")]
-        for f in lfields + rfields:
-            src = f.name[2:]
-            if f in own:
-                cols.append(F.col(src).cast(f.dataType).alias(f.name))
-            else:
-                cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        return df.select(*cols)
-
-    both = tagged(left, left_key, "L", lfields).unionByName(tagged(right, right_key, "R", rfields))
-    out_schema = T.StructType([T.StructField("is_add", T.BooleanType(), False)] + lfields + rfields)
-    out_names = [f.name for f in out_schema.fields]
-    no_left = (None,) * len(lnames)
-    no_right = (None,) * len(rnames)
-
-    def values(frame: pd.DataFrame, cols: list[str]) -> list[tuple]:
-        block = frame[cols].astype(object).where(frame[cols].notna(), None)
-        return [tuple(r) for r in block.itertuples(index=False, name=None)]
-
-    def fn(key, batches, state):
-        new_l: list[tuple] = []
-        new_r: list[tuple] = []
-        for pdf in batches:
-            if len(pdf):
-                is_left = pdf["_side"] == "L"
-                new_l += values(pdf[is_left], lnames)
-                new_r += values(pdf[~is_left], rnames)
-        out: list[tuple] = []
-        if pd.isna(key[0]):
-            # NULL keys never match: pad at once, keep nothing.
-            if pad_left:
-                out += [(True, *row, *no_right) for row in new_l]
-            if pad_right:
-                out += [(True, *no_left, *row) for row in new_r]
-        else:
-            lst, rst = (state.get if state.exists else (None, None))
-            lrows = pickle.loads(lst) if lst else []
-            rrows = pickle.loads(rst) if rst else []
-            # New left rows first, then new right rows: one valid arrival order.
-            if new_l:
-                if rrows:
-                    if not lrows and pad_right:
-                        out += [(False, *no_left, *r) for r in rrows]
-                    out += [(True, *l, *r) for l in new_l for r in rrows]
-                elif pad_left:
-                    out += [(True, *l, *no_right) for l in new_l]
-                lrows = lrows + new_l
-            if new_r:
-                if lrows:
-                    if not rrows and pad_left:
-                        out += [(False, *l, *no_right) for l in lrows]
-                    out += [(True, *l, *r) for l in lrows for r in new_r]
-                elif pad_right:
-                    out += [(True, *no_left, *r) for r in new_r]
-                rrows = rrows + new_r
-            state.update(
-                (pickle.dumps(lrows, protocol=4) if lrows else None, pickle.dumps(rrows, protocol=4) if rrows else None)
-            )
-        if out:
-            yield pd.DataFrame(out, columns=out_names)
-
-    logged = both.groupBy("_k").applyInPandasWithState(
-        fn, out_schema, "lrows BINARY, rrows BINARY", "append", GroupStateTimeout.NoTimeout
-    )
-    return logged.toDF("is_add", *left_cols, *right_cols)
+    names = ["is_add", "side", *left_cols, *right_cols]
+
+    def entries(rows: DataFrame, is_add: bool, side: str) -> DataFrame:
+        def values(cols: Sequence[str], own: str, schema) -> list:
+            return [F.col(f"_{own}_{c}") if side in (BOTH, own) else F.lit(None).cast(schema[c].dataType) for c in cols]
+
+        columns = [F.lit(is_add), F.lit(side), *values(left_cols, LEFT, left.schema), *values(right_cols, RIGHT, right.schema)]
+        return rows.select(*(c.alias(n) for c, n in zip(columns, names)))
+
+    ours = left.select(F.col(left_key).alias("_left_key"), *(F.col(c).alias(f"_left_{c}") for c in left_cols))
+    theirs = right.select(F.col(right_key).alias("_right_key"), *(F.col(c).alias(f"_right_{c}") for c in right_cols))
+    log = entries(ours.join(theirs, F.col("_left_key") == F.col("_right_key")), True, BOTH)
+    if how in ("left", "full"):
+        log = log.unionByName(entries(ours, True, LEFT))
+        log = log.unionByName(entries(semi_join_stream(ours, right, "_left_key", right_key), False, LEFT))
+    if how in ("right", "full"):
+        log = log.unionByName(entries(theirs, True, RIGHT))
+        log = log.unionByName(entries(semi_join_stream(theirs, left, "_right_key", left_key), False, RIGHT))
+    return log
+
+
+def without_detours(batch: DataFrame) -> DataFrame:
+    """One micro-batch of ``outer_join_changelog`` without rows that are added and withdrawn in it.
+
+    What is left of equal padded rows are either adds or withdrawals of rows of
+    earlier batches. So in any order within the batch no row's count falls below
+    zero. The batch is evaluated once.
+    """
+    columns = [c for c in batch.columns if c != "is_add"]
+    sign = F.when(F.col("is_add"), 1).otherwise(-1)
+    own_group = F.when(F.col("side") == BOTH, F.monotonically_increasing_id())
+    net = batch.groupBy(*columns, own_group.alias("_pair")).agg(F.sum(sign).alias("_net")).where("_net != 0")
+    copies = F.explode(F.sequence(F.lit(1), F.abs("_net").cast("int")))
+    return net.select((F.col("_net") > 0).alias("is_add"), *columns, copies.alias("_copy")).drop("_copy")

@@ -40,13 +40,17 @@ def print_sample_batch(batch: DataFrame, batch_id: int, every: int, keys: Sequen
     The sample is printed by the executors that hold the rows (their standard
     output), so nothing is gathered on the driver.
     """
-    sample = batch.where(F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(every)) == 0)
+    print_rows(batch.where(F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(every)) == 0), f"[batch {batch_id}] ")
 
-    def emit(rows):
-        for row in rows:
-            print(f"[batch {batch_id}] " + ",".join("" if v is None else str(v) for v in row))
 
-    sample.foreachPartition(emit)
+def print_rows(rows: DataFrame, prefix: str = "") -> None:
+    """Print every row, as comma-separated text, on the executor that holds it."""
+
+    def emit(part):
+        for row in part:
+            print(prefix + ",".join("" if v is None else str(v) for v in row))
+
+    rows.foreachPartition(emit)
 
 
 class KeyedTable:

@@ -1,7 +1,9 @@
 """Streams over several micro-batches, restarts from checkpoints, and sink replays."""
 
 import os
+from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +16,6 @@ from rillet.plans import streams as S
 from rillet.sources import stored_rows
 from rillet.sources.csv_text import ORDER_FILE_SCHEMA, copy_csv_stream, csv_lines, read_csv
 from rillet.sources.topic import read_topic_dump
-from rillet.streaming.joins import outer_join_changelog
 from rillet.streaming.runner import read_table_stream, run_available, stream_to_table
 from rillet.streaming.sinks import KeyedTable, append_batch
 from rillet.streaming.stateful import Frame, running_aggregate
@@ -95,28 +96,45 @@ def test_append_only_pair_streams(spark, pair_chunks):
     )
 
 
-@pytest.mark.parametrize(
-    "how,sql",
-    [("left", P.LEFT_PADDED_PAIRS_SQL), ("right", P.RIGHT_PADDED_PAIRS_SQL), ("full", P.BOTH_PADDED_PAIRS_SQL)],
-)
-def test_outer_join_change_log_folds_to_the_join(spark, pair_chunks, tmp_path, how, sql):
-    left = read_table_stream(spark, pair_chunks, "left_rows", 1)
-    right = read_table_stream(spark, pair_chunks, "right_rows", 1)
-    log = outer_join_changelog(left, right, "a", "d", ["a", "b"], ["e"], how)
-    out = str(tmp_path / "log")
-    run_available(log, str(tmp_path / "ck"), foreach_batch=lambda b, i: append_batch(b, i, out))
-    stored = spark.read.parquet(out)
-    assert stored.select("batch").distinct().count() > 1
-    row = F.struct("a", "b", "e")
-    sign = F.when(F.col("is_add"), 1).otherwise(-1)
-    per_batch = stored.groupBy("batch", row.alias("r")).agg(F.sum(sign).alias("d"))
-    from pyspark.sql import Window
-
-    running = per_batch.withColumn("n", F.sum("d").over(Window.partitionBy("r").orderBy("batch")))
-    assert running.where("n < 0").count() == 0
-    final = stored.groupBy("a", "b", "e").agg(F.sum(sign).alias("n")).where("n > 0")
-    expanded = final.withColumn("_", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int")))).select("a", "b", "e")
-    assert_same_rows(expanded.toPandas(), duck(SOURCE).execute(sql).df())
+OUTER = {"left": P.LEFT_PADDED_PAIRS_SQL, "right": P.RIGHT_PADDED_PAIRS_SQL, "full": P.BOTH_PADDED_PAIRS_SQL}
+
+
+def replay(messages):
+    """Apply a change log one message at a time; no row's count may fall below zero."""
+    counts, last = Counter(), None
+    for m in sorted(messages, key=lambda m: m.pos):
+        assert m.pos != last and (m.is_add or m.side != "both")
+        last, row = m.pos, (m.a, m.b, m.e)
+        counts[row] += 1 if m.is_add else -1
+        assert counts[row] >= 0, m
+    return pd.DataFrame(list(counts.elements()), columns=["a", "b", "e"])
+
+
+@pytest.mark.parametrize("how", ["left", "right", "full"])
+def test_outer_join_log_over_increments_and_a_restart(spark, tmp_path, how):
+    src, out, ck = (str(tmp_path / n) for n in ("tables", "log", "ck"))
+    for step in (0, 1):
+        stage(f"{SOURCE}/left_rows.parquet", f"{src}/left_rows", 4, ["b", "a"], 2 * step, 2 * step + 2)
+        stage(f"{SOURCE}/right_rows.parquet", f"{src}/right_rows", 4, ["e", "d"], 2 * step, 2 * step + 2)
+        log = S.run_outer_join(spark, *S.pair_streams(spark, src, 1), how, out, ck)
+    messages = log.collect()
+    assert not all(m.is_add for m in messages)
+    assert_same_rows(replay(messages), duck(SOURCE).execute(OUTER[how]).df())
+    if how == "full":
+        for side in ("left", "right"):
+            own = [m for m in messages if m.side in (side, "both")]
+            assert_same_rows(replay(own), duck(SOURCE).execute(OUTER[side]).df())
+
+
+def test_outer_join_log_in_one_increment(spark):
+    assert_same_rows(replay(S.stream_outer_join_order(spark, SOURCE).collect()), duck(SOURCE).execute(OUTER["full"]).df())
+
+
+@pytest.mark.parametrize("chunks,files", [(1, None), (5, 1), (7, 3)])
+def test_sampled_print_is_the_same_for_any_increments(spark, tmp_path, chunks, files):
+    stage(f"{SOURCE}/order_feed.parquet", str(tmp_path / "order_feed"), chunks, ["seq"])
+    got = S.stream_sampled_print(spark, str(tmp_path), files_per_batch=files)
+    assert_matches_sql(got, SOURCE, S.EVERY_100TH_ORDER_SQL)
 
 
 def test_restart_neither_loses_nor_repeats(spark, tmp_path):
