@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from rillet.session import is_folder, run_folder
 from rillet.streaming.sinks import append_batch, print_sample_batch
@@ -59,18 +60,19 @@ def read_folder_stream(
     return reader.parquet(folder)
 
 
-def run_available(
+def start(
     stream: DataFrame,
     checkpoint: str,
     *,
+    every: str | None = None,
     sink_path: str | None = None,
     output_mode: str = "append",
     foreach_batch: Callable[[DataFrame, int], None] | None = None,
     sink_format: str = "parquet",
     options: dict[str, str] | None = None,
     query_name: str | None = None,
-) -> None:
-    """Run ``stream`` over everything available now and wait for it to finish."""
+) -> StreamingQuery:
+    """Start ``stream``: over everything available now, or with a micro-batch ``every`` so often."""
     writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     if query_name:
         writer = writer.queryName(query_name)
@@ -80,7 +82,12 @@ def run_available(
         writer = writer.foreachBatch(foreach_batch)
     else:
         writer = writer.format(sink_format).option("path", sink_path)
-    query = writer.trigger(availableNow=True).start()
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+def run_available(stream: DataFrame, checkpoint: str, **sink) -> None:
+    """Run ``stream`` over everything available now and wait for it to finish; ``sink`` as for ``start``."""
+    query = start(stream, checkpoint, **sink)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

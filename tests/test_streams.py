@@ -220,7 +220,7 @@ def test_behaviour_report_streams_over_increments(spark, tmp_path):
 def test_behaviour_report_stream_in_one_increment_equals_batch(spark, tmp_path, report):
     folder = tables("sf0.001")
     records = read_topic_dump(spark, folder, "user_behavior.parquet", stream=True)
-    build, _ = BS.REPORTS[report]
+    build = BS.REPORTS[report].build
     table = BS.run_report(spark, report, records, str(tmp_path / "t"), str(tmp_path / "ck"))
     batch = getattr(B, report)(spark, folder)
     assert_same_rows(table.read(spark, build(BS.stream_messages(records)).schema).select(*batch.columns).toPandas(), batch.toPandas())
@@ -319,3 +319,47 @@ def test_over_rows_with_three_rows(spark, by_time):
         order="rowtime, seq", frame="ROWS BETWEEN 2 PRECEDING AND CURRENT ROW", cut=S._CUT_60S
     )
     assert_matches_sql(S.stream_over_rows(spark, by_time, files_per_batch=1, rows=3), SOURCE, sql)
+
+
+@pytest.mark.parametrize("folder", SMALL)
+def test_hot_items_match_sql(spark, folder):
+    assert_matches_sql(BS.hot_items(spark, folder), folder, BS.HOT_ITEMS_SQL)
+
+
+def test_hot_items_job_from_brokers_into_a_database(spark, tmp_path, monkeypatch):
+    """Brokers and database are stood in for: only what the job asks of them is tested, over two increments."""
+    folder, opened, stored = tables("sf0.001"), [], {}
+    (tmp_path / "broker").write_text("# made up for the test\nsasl.mechanism = PLAIN\n")
+    (tmp_path / "db").write_text("user=report\npassword=a=b\n")
+
+    def brokers(session, servers, topic, options):
+        opened.append((servers, topic, options))
+        return read_topic_dump(session, str(tmp_path / "topic"), stream=True, max_files_per_trigger=1)
+
+    def database(rows, url, table, keys, properties):
+        assert (url, table, keys, properties) == ("jdbc:x:y", "hot", ["startTime", "rank"], {"user": "report", "password": "a=b"})
+        new = {(r["startTime"], r["rank"]): r for r in rows.collect()}
+        assert not set(new) & set(stored)  # each window is written once, restarts included
+        stored.update(new)
+
+    monkeypatch.setattr(BS, "read_kafka", brokers)
+    monkeypatch.setattr(BS, "jdbc_upsert", database)
+    for step in (0, 1):
+        stage(f"{folder}/user_behavior.parquet", str(tmp_path / "topic"), 2, ["timestamp", "partition", "offset"], step, step + 1)
+        BS.main(
+            ["hot_items", "--brokers", "a:9092,b:9092", "--topic", "clicks", "--broker-properties", str(tmp_path / "broker")]
+            + ["--jdbc-url", "jdbc:x:y", "--jdbc-table", "hot", "--jdbc-properties", str(tmp_path / "db")]
+            + ["--checkpoint", str(tmp_path / "ck"), "--quarantine-dir", str(tmp_path / "bad")]
+        )
+    assert opened == [("a:9092,b:9092", "clicks", {"kafka.sasl.mechanism": "PLAIN"})] * 2
+    assert stored and {r["rank"] for r in stored.values()} == {1, 2, 3, 4, 5}
+    assert spark.read.parquet(str(tmp_path / "bad" / "invalid")).count() > 0
+
+
+@pytest.mark.parametrize(
+    "argv",
+    [["pv_uv", "--checkpoint", "c", "--table-dir", "t"], ["pv_uv", "--checkpoint", "c", "--topic-dir", "d"], ["pv_uv", "--topic-dir", "d", "--table-dir", "t"]],
+)
+def test_job_needs_source_sink_and_checkpoint(argv, capsys):
+    with pytest.raises(SystemExit):
+        BS.job_arguments(argv)
