@@ -30,14 +30,15 @@ WORDS, ENDINGS = 768, 256
 SYMBOLS = WORDS + ENDINGS  # CLASSES * MEMBERS of them
 CLASS_BUCKETS, MEMBER_BUCKETS = 1 << 13, 1 << 14
 
-# Words with at least this share of all training tokens are counted in each task; there
-# can't be more of them than this number. The counts of rarer words come from a join.
+# Words with at least this share of all training tokens are counted in each task, and so are
+# the most frequent ones; there can't be more of them than this number and WORDS. The counts of
+# rarer words come from a join.
 COMMON_WORDS = 1 << 19
 
 # The weights are fitted on all texts, in parts of about PART_TOKENS words each but at
-# least PARTS of them; after each round over the texts the parts' changes are averaged.
-PART_TOKENS, PARTS, ROUNDS = 1 << 19, 8, 4
-BATCH, RATE = 512, 0.25
+# least PARTS of them. Every part reads its texts once; then the parts' changes are averaged.
+PART_TOKENS, PARTS = 1 << 19, 8
+BATCH, RATE = 1024, 0.8
 
 CHUNK = 20_000  # tokens scored at a time
 STEPS = 1 << 20  # changes of weights are added up in steps of one STEPS-th, so their order makes no difference
@@ -161,7 +162,7 @@ class WordModel:
         return out
 
     def learn(self, symbols: np.ndarray, starts: np.ndarray, seen: list[np.ndarray]) -> None:
-        """One round of gradient steps; ``seen`` sums each bucket's squared gradients and slows its steps."""
+        """Gradient steps over all texts; ``seen`` sums each bucket's squared gradients and slows its steps."""
         for at in range(0, len(symbols), 40 * BATCH):
             left, right = max(at - 3, 0), at + 40 * BATCH  # features reach three words back
             near = starts[np.searchsorted(starts, left, "right") - 1 : np.searchsorted(starts, right)]
@@ -207,7 +208,7 @@ def training_parts(docs: DataFrame, model: WordModel, part_tokens: int = PART_TO
 
 
 def _improve(model):
-    """Changes of the weights by one round over each part: ``bucket`` and a column for each of its weights."""
+    """Changes of the weights by reading each part: ``bucket`` and a column for each of its weights."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -231,7 +232,7 @@ def train(docs: DataFrame, counts: DataFrame, part_tokens: int = PART_TOKENS) ->
     top = counts.orderBy(F.desc("n"), "word").limit(WORDS).collect()
     model.symbols = {bytes(r.word): i for i, r in enumerate(top)}
     common = counts.where(F.col("n") * COMMON_WORDS >= model.total).toArrow()
-    model.common = dict(zip(common["word"].to_pylist(), common["n"].to_pylist()))
+    model.common = dict(zip(common["word"].to_pylist(), common["n"].to_pylist())) | {bytes(r.word): r.n for r in top}
     sizes = np.zeros(SYMBOLS)
     sizes[: len(top)] = [r.n for r in top]
     kinds = np.zeros(ENDINGS)
@@ -245,15 +246,13 @@ def train(docs: DataFrame, counts: DataFrame, part_tokens: int = PART_TOKENS) ->
     model.start(sizes)
 
     parts = training_parts(docs, model, part_tokens)
-    for _ in range(ROUNDS):
-        shared = docs.sparkSession.sparkContext.broadcast(WordModel(weights=model.weights))
-        moved = parts.mapInArrow(_improve(shared), ", ".join(["bucket int", *(f"{m} int" for m in _MOVES)]))
-        mean = moved.groupBy("bucket").agg(*((F.sum(m) / F.count("*") / STEPS).alias(m) for m in _MOVES)).toArrow()
-        moves = np.zeros((CLASS_BUCKETS + MEMBER_BUCKETS, MEMBERS), np.float32)
-        moves[mean["bucket"].to_numpy()] = np.stack([mean[m].to_numpy() for m in _MOVES], 1)
-        model.weights[0] += moves[:CLASS_BUCKETS]
-        model.weights[1] += moves[CLASS_BUCKETS:]
-        shared.unpersist()
+    shared = docs.sparkSession.sparkContext.broadcast(WordModel(weights=model.weights))
+    moved = parts.mapInArrow(_improve(shared), ", ".join(["bucket int", *(f"{m} int" for m in _MOVES)]))
+    mean = moved.groupBy("bucket").agg(*((F.sum(m) / F.count("*") / STEPS).alias(m) for m in _MOVES)).toArrow()
+    moves = np.zeros((CLASS_BUCKETS + MEMBER_BUCKETS, MEMBERS), np.float32)
+    moves[mean["bucket"].to_numpy()] = np.stack([mean[m].to_numpy() for m in _MOVES], 1)
+    model.weights[0] += moves[:CLASS_BUCKETS]
+    model.weights[1] += moves[CLASS_BUCKETS:]
     return model
 
 

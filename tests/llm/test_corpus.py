@@ -277,6 +277,40 @@ def test_word_model(docs, no_docs):
     assert word_model.score_texts(no_docs, word_model.train(no_docs, none), none).count() == 0
 
 
+@pytest.mark.parametrize("common", [1 << 19, 4])
+def test_word_probabilities_add_up_to_one(spark, monkeypatch, common):
+    """With few common words, frequent ones are counted in the tasks all the same and only once."""
+    monkeypatch.setattr(word_model, "COMMON_WORDS", common)
+    ready(spark)
+    rng = np.random.default_rng(3)
+    texts = ["", *(" ".join(f"w{k}" for k in rng.zipf(1.2, 300) % 2000) for _ in range(40))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counts = word_model.count_words(docs)
+    model = word_model.train(docs, counts)
+    n = {bytes(r.word): r.n for r in counts.collect()}
+    before = [b"w1", b"w2"]
+
+    def log_probability(words):
+        return float(model.log_probabilities(model.read(words), np.array([0])).sum())
+
+    every = np.array([model.log_probabilities(np.array([*model.read(before), s]), np.array([0]))[2] for s in range(word_model.SYMBOLS)])
+    assert math.isclose(np.exp(every).sum(), 1, rel_tol=1e-4)
+
+    shares = defaultdict(float)  # of words in their ending; a new word has half a count in each
+    for word in n:
+        if word not in model.symbols:
+            shares[word_model.ending(word)] += (n[word] + 0.5) / 10 ** model.ending_mass[word_model.ending(word)]
+    for ending, share in shares.items():
+        assert math.isclose(share + 0.5 / 10 ** model.ending_mass[ending], 1, rel_tol=1e-9)
+
+    got = by_id(word_model.score_texts(docs, model, counts))
+    assert len(n) > word_model.WORDS
+    for i, text in enumerate(texts):
+        words = word_model.tokens(text.encode())
+        rare = [math.log10(n[w] + 0.5) - model.ending_mass[word_model.ending(w)] for w in words if w not in model.symbols]
+        assert math.isclose(got[i].score, log_probability(words) / math.log(10) + sum(rare), rel_tol=1e-4)
+
+
 def test_word_model_learns_from_every_text(spark):
     ready(spark)
     many = spark.range(9000).select(F.col("id").alias("doc_id"), F.concat(F.lit("so it is "), F.col("id") % 7).alias("text"))
