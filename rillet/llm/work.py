@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.session import prepare, run_folder
@@ -13,6 +13,7 @@ ARROW_ROWS = "1000"
 # A side of a join is broadcast only when its written table has at most this many rows.
 # The callers' rows are narrow (a few dozen bytes), so this stays within some 100 MB.
 BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 64 << 20
 
 
 def ready(spark: SparkSession) -> SparkSession:
@@ -34,9 +35,13 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def sized(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def sized(table: DataFrame, max_rows: int = BROADCAST_ROWS, size: Column | None = None) -> DataFrame:
     """``table`` with a broadcast hint if it was counted to be small, unchanged otherwise.
 
-    ``table`` should be a written table, whose count is read from file footers.
+    ``table`` should be a written table, whose count is read from file footers. If its
+    rows have parts of any length, ``size`` gives their bytes, BROADCAST_BYTES at most in all.
     """
-    return F.broadcast(table) if table.count() <= max_rows else table
+    if size is None:
+        return F.broadcast(table) if table.count() <= max_rows else table
+    rows, total = table.agg(F.count("*"), F.sum(size)).first()
+    return F.broadcast(table) if rows <= max_rows and (total or 0) <= BROADCAST_BYTES else table

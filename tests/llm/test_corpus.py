@@ -6,7 +6,6 @@ import hashlib
 import math
 import random
 import re
-
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -147,42 +146,72 @@ def distance(a, b):
 def test_banded_distance(spark):
     rng, pairs = random.Random(4), []
     for _ in range(300):
-        a = "".join(rng.choices("abé", k=rng.randint(0, 9)))
-        b = "".join(c for c in a + rng.choice(["", "a", "ba"]) if rng.random() > 0.15)
+        a = rng.choices(["a", "b", "é"], k=rng.randint(0, 9))
+        b = [c for c in a + rng.choice([[], ["a"], ["b", "a"]]) if rng.random() > 0.15]
         pairs.append((a, b) if len(a) >= len(b) else (b, a))
-    df = spark.createDataFrame(pairs, "a string, b string")
+    df = spark.createDataFrame(pairs, "a array<string>, b array<string>")
     for edits in (1, 2, 3):
-        rows = df.select("a", "b", lines.edit_distance_within(F.col("a"), F.col("b"), edits).alias("near")).collect()
-        assert all(r.near == (distance(r.a, r.b) <= edits) for r in rows)
-
-
-def test_letters_apart(spark):
-    pairs = [("w" * 9 + "e" * 15, "a" * 8), ("e" * 17, "e" * 15), ("www gggggggg", "g" * 7), ("same", "same")]
-    df = spark.createDataFrame(pairs, "a string, b string")
-    got = df.select(lines.letters_apart(lines.letter_counts(F.col("a")), lines.letter_counts(F.col("b")))).collect()
-    assert [r[0] for r in got] == [7 + 1 + 8, 2, 4, 0]
+        rows = df.select("a", "b", lines.banded_distance(F.col("a"), F.col("b"), edits).alias("found")).collect()
+        assert all((r.found <= edits) == (distance(r.a, r.b) <= edits) for r in rows)
+        assert all(r.found == distance(r.a, r.b) for r in rows if r.found <= edits)
+
+
+def near(a, b):
+    a, b = sorted((a.split(), b.split()), key=len)
+    numbers = [re.findall("[0-9]+", " ".join(x)) for x in (a, b)]
+    allowed = min(len(a) // 15, 3)
+    return len(b) - len(a) <= allowed and numbers[0] == numbers[1] and distance(a, b) <= allowed
+
+
+def test_near_lines_stay_only_once(spark):
+    """Against a comparison of every line with all lines kept before it; the lines are made up for this test."""
+    rng, texts = random.Random(8), []
+    for _ in range(12):
+        line = rng.choices([f"word{k}" for k in range(40)] + ["7", "12"], k=rng.choice([8, 14, 15, 16, 31, 47, 80]))
+        for _ in range(12):
+            texts.append(" ".join(line))
+            line = list(line)
+            for _ in range(rng.randint(0, 2)):
+                at = rng.randrange(len(line))
+                line[at : at + rng.randint(0, 1)] = rng.choice([[], ["new"], ["new"], ["other"], ["13"]])
+    rng.shuffle(texts)
+    kept = []
+    for text in texts:
+        if text not in kept and not any(near(text, k) for k in kept):
+            kept.append(text)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in lines.drop_repeated_lines(table).orderBy("doc_id").collect() if r.text]
+    assert got == kept and len(kept) < len(set(texts)) - 20
+
+
+def test_lines_of_their_own_meaning_stay(spark):
+    """The lines are made up for this test."""
+    rooms = "\n".join(f"Room {n:03} is open from 9 to 5 on every day of the week but not on the days before holidays" for n in range(60))
+    patients = "The patient is allergic to penicillin.\nThe patient isnt allergic to penicillin."
+    long = "We met at the old station in the morning and took the first train to the coast, where it was raining"
+    rows = [(1, rooms), (2, patients), (3, long), (4, long.replace("coast", "caost"))]
+    got = by_id(lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [got[i].text for i in (1, 2, 3, 4)] == [rooms, patients, long, ""]
 
 
 @pytest.mark.parametrize("min_chars", [0, 20])
 def test_repeated_lines(docs, no_docs, min_chars):
     short = docs.sparkSession.createDataFrame([(100, "Un.\n今日は雨です\n\n"), (101, "今日は雨です\n今日は雪です\n\nUn.")], "doc_id long, text string")
     texts = dict(enumerate(TEXTS)) | {r.doc_id: r.text for r in short.collect()}
-    got, seen = by_id(lines.drop_repeated_lines(docs.select("doc_id", "text").unionByName(short), min_chars=min_chars)), []
-    equal = set()
+    got = by_id(lines.drop_repeated_lines(docs.select("doc_id", "text").unionByName(short), min_chars=min_chars))
+    equal, stay = set(), []
     for i, text in texts.items():
         if text is None:
             assert (got[i].text, got[i].n_lines, got[i].n_removed) == (None, 0, 0)
             continue
         kept = []
         for line in text.split("\n"):
-            if len(line) < 20:
-                if min_chars or not line.strip() or line not in equal:
-                    kept.append(line)
-                equal.add(line)
-            elif not any(abs(len(line) - len(k)) <= 2 and distance(line, k) <= 2 for k in seen):
+            if not line.strip() or len(line) < min_chars:
+                kept.append(line)
+            elif line not in equal and not any(near(line, k) for k in stay):
                 kept.append(line)
-            if len(line) >= 20 and line not in seen and len(line) < 5000:
-                seen.append(line)
+                stay.append(line)
+            equal.add(line)
         assert got[i].text == "\n".join(kept)
         assert got[i].n_removed == text.count("\n") + 1 - len(kept)
     assert lines.drop_repeated_lines(no_docs).count() == 0
