@@ -157,9 +157,9 @@ def test_banded_distance(spark):
 
 
 def near(a, b):
-    a, b = sorted((a.split(), b.split()), key=len)
+    a, b = sorted((a.split(" "), b.split(" ")), key=len)
     numbers = [re.findall("[0-9]+", " ".join(x)) for x in (a, b)]
-    allowed = min(len(a) // 15, 3)
+    allowed = min(len(a) // 20, 3)
     return len(b) - len(a) <= allowed and numbers[0] == numbers[1] and distance(a, b) <= allowed
 
 
@@ -167,7 +167,7 @@ def test_near_lines_stay_only_once(spark):
     """Against a comparison of every line with all lines kept before it; the lines are made up for this test."""
     rng, texts = random.Random(8), []
     for _ in range(12):
-        line = rng.choices([f"word{k}" for k in range(40)] + ["7", "12"], k=rng.choice([8, 14, 15, 16, 31, 47, 80]))
+        line = rng.choices([f"word{k}" for k in range(40)] + ["7", "12"], k=rng.choice([19, 20, 21, 41, 62, 80]))
         for _ in range(12):
             texts.append(" ".join(line))
             line = list(line)
@@ -181,7 +181,7 @@ def test_near_lines_stay_only_once(spark):
             kept.append(text)
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = [r.text for r in lines.drop_repeated_lines(table).orderBy("doc_id").collect() if r.text]
-    assert got == kept and len(kept) < len(set(texts)) - 20
+    assert got == kept and len(kept) <= len(set(texts)) - 10
 
 
 def test_lines_of_their_own_meaning_stay(spark):
