@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from os.path import commonprefix
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -18,8 +21,9 @@ from rillet.session import read_table
 # The network learns from about this many pages, chosen by a hash of page_id.
 TRAINING_PAGES = 400
 
-PATH_SIZE, WORD_SIZE, HIDDEN = 256, 32, 16
-STEPS, BATCH, LEARNING_RATE = 500, 24, 0.01
+PATH_SIZE, WORD_SIZE, SHAPE, HIDDEN = 256, 32, 5, 16
+WIDTH = PATH_SIZE + WORD_SIZE + SHAPE
+STEPS, BATCH, LEARNING_RATE = 700, 24, 0.01
 PART = 40  # blocks of a page that are learned from at a time
 
 INLINE = frozenset(
@@ -30,54 +34,106 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 # Their text is never shown.
 SILENT = frozenset("script style noscript template svg iframe object textarea".split())
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.S)
-_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+# A comment; a declaration or another tag without a name; a tag's name.
+_TAG = re.compile(r"<(?:(!--)|([!?]|/(?![a-zA-Z]))|(/?)([a-zA-Z][^\s/>]*))")
+_ATTRIBUTE = re.compile(r"""[\s/]*([^\s/>][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*))?)?""")
 
+# Of very deep paths only the outermost and innermost elements count.
+OUTER, INNER = 8, 24
 
-def blocks(source: str) -> list[tuple[tuple[str, ...], str]]:
-    """The page's blocks of text in page order, each with the marks on its path.
+
+class Block(NamedTuple):
+    """A block of text, the marks on its path and the share of the text that is linked."""
+
+    path: tuple[str, ...]
+    text: str
+    linked: float = 0.0
+
+
+def _after(source: str, end: str, at: int) -> int:
+    """The place behind the next ``end``, or the end of the page."""
+    found = source.find(end, at)
+    return len(source) if found < 0 else found + len(end)
+
+
+def blocks(source: str) -> list[Block]:
+    """The page's blocks of text in page order.
 
     Marks are the names, classes, ids and roles of the elements around a block.
     Markup inside a line of text doesn't end a block; a line break counts as white
-    space. Unclosed elements end with the one around them.
+    space. Unclosed elements end with the one around them. Every character is read
+    once or twice, however broken the markup is.
     """
-    found: list[tuple[tuple[str, ...], str]] = []
+    found: list[Block] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
+    still_open: Counter[str] = Counter()
     text: list[str] = []
-    at = 0
+    at = linked = 0
+    in_link = False
+
+    def add(piece: str) -> None:
+        nonlocal linked
+        text.append(piece)
+        linked += len(piece) * in_link
 
     def close() -> None:
+        nonlocal linked
         if text:
-            if line := " ".join(html.unescape("".join(text)).split()):
-                found.append((tuple(m for _, marks in stack for m in marks), line))
+            whole = "".join(text)
+            if line := " ".join(html.unescape(whole).split()):
+                around = stack if len(stack) <= OUTER + INNER else stack[:OUTER] + stack[-INNER:]
+                found.append(Block(tuple(m for _, marks in around for m in marks), line, linked / len(whole)))
             text.clear()
+            linked = 0
 
-    while match := _MARKUP.search(source, at):
-        text.append(source[at : match.start()])
-        at = match.end()
-        name = (match[2] or "").lower()
-        if not name:
+    while tag := _TAG.search(source, at):
+        add(source[at : tag.start()])
+        at = tag.end()
+        if tag[1] or tag[2]:
+            at = _after(source, "-->" if tag[1] else ">", at)
             continue
+        name, names = tag[4].lower(), []
+        while attribute := _ATTRIBUTE.match(source, at):
+            at = attribute.end()
+            if (key := attribute[1].lower()) in ("class", "id", "role"):
+                value = attribute[2] or attribute[3] or attribute[4] or ""
+                names += [f"{key}={word}" for word in value.lower().split()]
+        at = _after(source, ">", at)
         if name in INLINE:
-            if name in ("br", "img"):
-                text.append(" ")
+            if name == "a":
+                in_link = not tag[3]
+            elif name in ("br", "img"):
+                add(" ")
             continue
         close()
-        if match[1]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if depth is not None:
-                del stack[depth:]
+        if tag[3]:
+            while still_open[name]:  # whatever is open inside ends too
+                last = stack.pop()[0]
+                still_open[last] -= 1
+                if last == name:
+                    break
         elif name in SILENT:
-            end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(source, at)
-            at = end.end() if end else len(source)
+            end = re.compile(rf"</{re.escape(name)}(?=[\s/>])", re.I).search(source, at)
+            at = _after(source, ">", end.end()) if end else len(source)
         elif name not in VOID:
             if name in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and stack and stack[-1][0] == name:
                 stack.pop()
-            names = [f"{k.lower()}={w.lower()}" for k, *v in _NAMES.findall(match[3]) for w in "".join(v).split()]
+                still_open[name] -= 1
             stack.append((name, (name, *names)))
-    text.append(source[at:])
+            still_open[name] += 1
+    add(source[at:])
     close()
-    return found
+    return _unwrapped(found)
+
+
+def _unwrapped(page: list[Block]) -> list[Block]:
+    """The page without marks of clutter that stand around all of it, such as one form: they tell nothing."""
+    body = [b.path for b in page if "head" not in b.path]
+    around = commonprefix(body) if len(body) > 1 else ()
+    if not any(m in CLUTTER for m in around):
+        return page
+    rest = tuple(m for m in around if m not in CLUTTER)
+    return [b if "head" in b.path else b._replace(path=rest + b.path[len(around) :]) for b in page]
 
 
 # --- Labels to learn from ----------------------------------------------------------
@@ -98,43 +154,66 @@ def telling_marks(path: tuple[str, ...]) -> bool | None:
     return True if any(m in CONTENT for m in path) else None
 
 
-def _retold(page: list[tuple[tuple[str, ...], str]], rng: np.random.Generator) -> list[tuple[tuple[str, ...], str]]:
-    """The same page as another site might mark it up.
+def _retold(page: list[Block], rng: np.random.Generator) -> tuple[list[Block], list[bool | None]]:
+    """The same page as another site might mark it up, and which of its blocks are content.
 
     Well-known names are swapped for others of their kind, and some of the clutter
     moves to other places, within the article too.
     """
     content = str(rng.choice(CONTENT))
     swap: dict[str, str] = {}
-    out: list[tuple[tuple[str, ...], str]] = []
+    out: list[tuple[Block, bool | None]] = []
     moved = []
-    for path, text in page:
+    for block in page:
+        label = telling_marks(block.path)
         marks = tuple(
             swap.setdefault(m, str(rng.choice(CLUTTER))) if m in CLUTTER and m != "head" else content if m in CONTENT else m
-            for m in path
+            for m in block.path
         )
-        if telling_marks(path) is False and rng.random() < 0.4:
+        if label is False and rng.random() < 0.4:
             names = (str(rng.choice(CLUTTER)), str(rng.choice(["p", "div", "li", "h2", "section"])))
-            moved.append((("html", "body", *([content] if rng.random() < 0.5 else []), *names), text))
+            moved.append((block._replace(path=("html", "body", *([content] if rng.random() < 0.5 else []), *names)), label))
         else:
-            out.append((marks, text))
+            out.append((block._replace(path=marks), label))
     for block in moved:
         out.insert(int(rng.integers(0, len(out) + 1)), block)
-    return out
+    return [block for block, _ in out], [label for _, label in out]
+
+
+def _renamed(page: list[Block], rng: np.random.Generator) -> tuple[list[Block], list[bool | None]]:
+    """The same page on a site whose names tell nothing, and which of its blocks are content.
+
+    Telling names become invented ones or plain ``div``s, on some sites those of
+    paragraphs too. What is left to learn from are the texts, their links and their neighbours.
+    """
+    swap: dict[str, tuple[str, ...]] = {"p": ("div",)} if rng.random() < 0.4 else {}
+
+    def plain(mark: str) -> tuple[str, ...]:
+        if mark not in swap:
+            named = mark not in CONTENT and mark not in CLUTTER and "=" not in mark or mark == "head"
+            swap[mark] = (mark,) if named else ("div", f"class=c{rng.integers(10**6)}") if rng.random() < 0.5 else ("div",)
+        return swap[mark]
+
+    renamed = [b._replace(path=tuple(m for mark in b.path for m in plain(mark))) for b in page]
+    return renamed, [telling_marks(b.path) for b in page]
 
 
 # --- The network -------------------------------------------------------------------
 
 
-def features(page: list[tuple[tuple[str, ...], str]]) -> np.ndarray:
-    """One row per block: hashed path marks, hashed words and the text's length."""
-    rows = np.zeros((len(page), PATH_SIZE + WORD_SIZE + 2), np.float32)
-    for row, (path, text) in zip(rows, page):
+def features(page: list[Block], language: int = 0) -> np.ndarray:
+    """One row per block: hashed path marks, hashed words, and the text's shape: links, sentences and length.
+
+    With another ``language`` the same words have other places, as if they were foreign.
+    """
+    rows = np.zeros((len(page), WIDTH), np.float32)
+    for row, (path, text, linked) in zip(rows, page):
         row[[crc32(m.encode()) % PATH_SIZE for m in path]] = 1
         words = text.encode("utf-8", "surrogatepass").split()
-        counts = np.bincount([crc32(w) % WORD_SIZE for w in words], minlength=WORD_SIZE)
+        counts = np.bincount([crc32(w, language) % WORD_SIZE for w in words], minlength=WORD_SIZE)
         row[PATH_SIZE : PATH_SIZE + WORD_SIZE] = counts / max(len(words), 1)
-        row[-2:] = np.log1p(len(words)) / 5, 1
+        stops = sum(map(text.count, ".!?;,\u3002\u3001"))
+        row[-SHAPE:] = np.log1p(len(words)) / 5, np.log1p(stops) / 3, text[-1] in ".!?\u3002\"'", linked, 1
     return rows
 
 
@@ -146,7 +225,7 @@ class BlockLabeller:
     """A bidirectional LSTM over a page's blocks with one logit for each."""
 
     def __init__(self, seed: int = 1):
-        rng, size = np.random.default_rng(seed), PATH_SIZE + WORD_SIZE + 2
+        rng, size = np.random.default_rng(seed), WIDTH
         self.weights = [
             *(rng.normal(0, 0.1, (size, 4 * HIDDEN)) for _ in range(2)),
             *(rng.normal(0, 0.1, (HIDDEN, 4 * HIDDEN)) for _ in range(2)),
@@ -213,8 +292,8 @@ def train(pages: DataFrame, training_pages: int = TRAINING_PAGES, seed: int = 1)
     """Fit a labeller on pages whose markup names their parts.
 
     About ``training_pages`` pages are read whole, on the executors; each is learned
-    from as it is and as other sites might mark it up, so that no single name
-    decides. Blocks without a telling name are left out of the loss.
+    from as it is and as other sites might mark it up, with other names or with none
+    that tell anything, so that no single name decides. Blocks without a telling name are left out of the loss.
     """
     size = max(pages.count(), 1)
     place = F.pmod(F.xxhash64("page_id"), F.lit(1 << 30)) / float(1 << 30)
@@ -225,17 +304,18 @@ def train(pages: DataFrame, training_pages: int = TRAINING_PAGES, seed: int = 1)
             rows = []
             for key, source in zip(batch.page_id, batch.html):
                 page, rng = blocks(source), np.random.default_rng([seed, int(key) % (1 << 32)])
-                for version in (page, _retold(page, rng), _retold(page, rng)):
+                versions = [(page, [telling_marks(b.path) for b in page]), *(way(page, rng) for way in (_retold, _retold, _renamed, _renamed))]
+                for number, (version, known) in enumerate(versions):
+                    language = int(rng.integers(1 << 32)) if number > 2 else 0
                     for at in range(0, len(version), PART):  # long pages are learned from in parts
                         part = version[at : at + PART]
-                        label = [{True: 1, False: 0, None: -1}[telling_marks(path)] for path, _ in part]
-                        rows.append((int(key), features(part).tobytes(), bytes(x + 1 for x in label)))
+                        label = [{True: 1, False: 0, None: -1}[k] for k in known[at : at + PART]]
+                        rows.append((int(key), features(part, language).tobytes(), bytes(x + 1 for x in label)))
             yield pd.DataFrame(rows, columns=["page_id", "features", "labels"])
 
     found = sample.mapInPandas(prepare, "page_id long, features binary, labels binary").toPandas()
     found = found.sort_values(["page_id", "features"])
-    width = PATH_SIZE + WORD_SIZE + 2
-    inputs = [np.frombuffer(x, np.float32).reshape(-1, width) for x in found.features]
+    inputs = [np.frombuffer(x, np.float32).reshape(-1, WIDTH) for x in found.features]
     labels = [np.frombuffer(x, np.uint8).astype(np.int64) - 1 for x in found.labels]
     model, rng = BlockLabeller(seed), np.random.default_rng(seed)
     if not inputs:
@@ -279,7 +359,7 @@ def extract_text(pages: DataFrame, model: BlockLabeller) -> DataFrame:
                 stacked, mask = _padded([features(found[i]) for i in chosen])
                 content = model.logits(stacked, mask) > 0
                 for column, i in enumerate(chosen):
-                    texts[i] = "\n".join(text for (_, text), keep in zip(found[i], content[:, column]) if keep)
+                    texts[i] = "\n".join(block.text for block, keep in zip(found[i], content[:, column]) if keep)
             yield pd.DataFrame({"page_id": batch.page_id, "url": batch.url, "text": texts})
 
     return pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string")).mapInPandas(

@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -15,6 +16,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from conftest import tables
 from rillet.llm import benchmarks, byte_pairs, fingerprints, languages, lines, nearest, pages, passages, urls, word_model
 from rillet.llm.components import connected_components
 from rillet.llm.work import ready
@@ -256,6 +258,43 @@ def test_page_texts(spark):
     assert pages.extract_text(table.limit(0), pages.train(table.limit(0))).count() == 0
 
 
+def test_broken_markup_is_read_as_browsers_do():
+    found = {
+        "<p title=it's>One.</p><p>It's two</p>": ["One.", "It's two"],
+        '<a href="x"">Link</a> and text<p>more': ["Link and text", "more"],
+        "a<!-- <p>b --><?x <b?>c</ d>e<style>p {}</style >f<p <i>g": ["ace", "f", "g"],
+        "one<script>two": ["one"],
+    }
+    for source, texts in found.items():
+        assert [b.text for b in pages.blocks(source)] == texts
+    for piece in ("<a ", "<div>x", "<div></x>", '<a b="', "<!--", "&amp"):
+        started = time.process_time()
+        pages.blocks(piece * (500_000 // len(piece)))
+        assert time.process_time() - started < 10
+
+
+def test_pages_of_other_sites(spark):
+    """Sites whose names tell nothing; the articles are made up for this test."""
+    story = [
+        "The river rose slowly in the night, and by the morning the lower fields were under water.",
+        "Nobody in the village had seen a flood like this one before, the mayor said on Tuesday.",
+        "Help arrived from the towns nearby, with boats, blankets and hot soup for everyone.",
+    ]
+    menu = "<ul><li><a href='/'>Home</a></li><li><a href='/n'>News</a></li><li><a href='/c'>Contact</a></li></ul>"
+    text, end = "".join(f"<p>{line}</p>" for line in story), "<a href='/i'>Imprint</a>"
+    layouts = [
+        f"<body><div class='topbar'>{menu}</div><div class='story-body'>{text}</div><div class='bottom'>{end}</div>",
+        f"<body><div>{menu}</div><div>{text}</div><div>{end}</div>",
+        f"<body><form><div>{menu}</div><div class='text'>{text}</div><div>{end}</div></form>",
+        f"<body><header>{menu}</header><div>{text}</div><aside>{end}</aside>",
+        f"<body><div>{menu}</div>{text.replace('p>', 'div>')}<div>{end}</div>",
+    ]
+    ready(spark)
+    model = pages.train(spark.read.parquet(tables("sf0.01") + "/pages.parquet"))
+    table = spark.createDataFrame(list(enumerate(layouts)), "page_id long, html string").withColumn("url", F.lit("x"))
+    assert {r.text for r in pages.extract_text(table, model).collect()} == {"\n".join(story)}
+
+
 def test_nearest(spark, monkeypatch):
     ready(spark)
     monkeypatch.setattr(nearest, "BLOCK_ROWS", 100)  # several blocks of either side
