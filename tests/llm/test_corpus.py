@@ -165,8 +165,10 @@ def near(a, b):
     return len(b) - len(a) <= allowed and numbers[0] == numbers[1] and distance(a, b) <= allowed
 
 
-def test_near_lines_stay_only_once(spark):
+@pytest.mark.parametrize("crowd", [3, 200])
+def test_near_lines_stay_only_once(spark, monkeypatch, crowd):
     """Against a comparison of every line with all lines kept before it; the lines are made up for this test."""
+    monkeypatch.setattr(lines, "CROWD_LINES", crowd)
     rng, texts = random.Random(8), []
     for _ in range(12):
         line = rng.choices([f"word{k}" for k in range(40)] + ["7", "12"], k=rng.choice([19, 20, 21, 41, 62, 80]))
