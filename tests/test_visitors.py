@@ -1,4 +1,4 @@
-"""Funnel and retention against reference SQL and brute force."""
+"""Reports on users, traffic and accounts against reference SQL and brute force."""
 
 from __future__ import annotations
 
@@ -8,11 +8,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import SMALL, assert_matches_sql
+from rillet.plans import accounts, traffic
 from rillet.plans import visitors as V
 
+CASES = [
+    (V.purchase_funnel, V.PURCHASE_FUNNEL_SQL),
+    (V.user_retention, V.USER_RETENTION_SQL),
+    (V.next_items, V.NEXT_ITEMS_SQL),
+    (traffic.traffic_alerts, traffic.TRAFFIC_ALERTS_SQL),
+    (traffic.report_revisions, traffic.REVISED_VIEWS_SQL),
+    (accounts.account_overview, accounts.ACCOUNT_OVERVIEW_SQL),
+]
+
 
 @pytest.mark.parametrize("folder", SMALL)
-@pytest.mark.parametrize("job,sql", [(V.purchase_funnel, V.PURCHASE_FUNNEL_SQL), (V.user_retention, V.USER_RETENTION_SQL)], ids=["funnel", "retention"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
 def test_matches_reference_sql(spark, folder, job, sql):
     assert_matches_sql(job(spark, folder), folder, sql)
 
