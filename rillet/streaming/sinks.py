@@ -4,7 +4,7 @@
 batch id may be written again. Every sink here makes that replay harmless.
 
 * ``KeyedTable``   -- one row per key, later versions replace earlier ones (upsert):
-  batches are appended, and reading takes the latest row of each key.
+  batches are appended, and reading takes the latest row of each key or combines them.
 * ``append_batch`` -- rows without a natural key: each batch goes to a folder named
   by its batch id, overwritten on replay, so no copies appear.
 * ``jdbc_upsert``  -- merge a batch into a database table through a staging table.
@@ -14,7 +14,7 @@ batch id may be written again. Every sink here makes that replay harmless.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,40 +54,74 @@ def print_rows(rows: DataFrame, prefix: str = "") -> None:
 
 
 class KeyedTable:
-    """The latest row per key over all micro-batches.
+    """One row per key, over all micro-batches.
 
     Every batch is appended as Parquet to a folder named by its batch id, which a
-    replay overwrites; reading takes each key's row from its last batch. Writing costs
-    what the batch holds, whatever the table has grown to.
+    replay overwrites. Reading takes each key's row from its last batch, or combines its
+    rows by ``merge``, an aggregate for each other column.
+
+    Every ``merge_every`` batches the whole table is written to ``<folder>-merged``, so
+    reading takes one such table and the few batches after it, however many there
+    were. Batches up to the newest merged table are not read again; nothing is removed.
     """
 
-    def __init__(self, folder: str, keys: Sequence[str], fail_on_error: bool = True):
+    def __init__(
+        self,
+        folder: str,
+        keys: Sequence[str],
+        fail_on_error: bool = True,
+        merge: Mapping[str, Column] | None = None,
+        merge_every: int = 100,
+    ):
         self.folder = folder.rstrip("/")
         self.keys = list(keys)
         self.fail_on_error = fail_on_error
+        self.merge = merge
+        self.merge_every = merge_every
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Store the batch, which holds at most one row per key."""
         try:
             append_batch(batch, batch_id, self.folder)
+            if (batch_id + 1) % self.merge_every == 0:
+                merged = self._rows(batch.sparkSession, batch.schema, upto=batch_id)
+                merged.write.mode("overwrite").parquet(f"{self.folder}-merged/upto={batch_id}")
         except Exception:
             if self.fail_on_error:
                 raise
 
-    def read(self, spark: SparkSession, schema=None) -> DataFrame:
-        """The current table."""
-        if not is_folder(spark, self.folder):
-            if schema is None:
-                raise ValueError("empty table and no schema")
-            return spark.createDataFrame([], schema)
+    def merged_upto(self, spark: SparkSession, before: int | None = None) -> int | None:
+        """The last batch in the newest whole merged table, or in the newest one ``before`` a batch."""
+        pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}-merged/upto=*/_SUCCESS")
+        files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        found = [int(f.getPath().getParent().getName().partition("=")[2]) for f in files.globStatus(pattern) or []]
+        return max((n for n in found if before is None or n < before), default=None)
+
+    def _rows(self, spark: SparkSession, schema, upto: int | None = None) -> DataFrame:
         reader = spark.read
         if schema is not None:
             reader = reader.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
         stored = reader.parquet(self.folder)
         columns = [c for c in stored.columns if c != "batch"]
+        if upto is not None:
+            stored = stored.where(F.col("batch") <= upto)
+        merged = self.merged_upto(spark, before=upto)
+        if merged is not None:
+            whole = spark.read.schema(stored.select(*columns).schema).parquet(f"{self.folder}-merged/upto={merged}")
+            stored = stored.where(F.col("batch") > merged).unionByName(whole.withColumn("batch", F.lit(merged)))
+        if self.merge is not None:
+            return stored.groupBy(*self.keys).agg(*(value.alias(c) for c, value in self.merge.items())).select(*columns)
         latest = stored.groupBy(*self.keys).agg(F.max_by(F.struct(*columns), "batch").alias("row"))
         return latest.select(*(F.col("row").getField(c).alias(c) for c in columns))
 
+    def read(self, spark: SparkSession, schema=None) -> DataFrame:
+        """The current table."""
+        if not is_folder(spark, self.folder):
+            if schema is None:
+                raise ValueError("empty table and no schema")
+            return spark.createDataFrame([], schema)
+        return self._rows(spark, schema)
+
 
 def jdbc_upsert(
     batch: DataFrame,
