@@ -20,21 +20,16 @@ from rillet.plans import pairs as P
 from rillet.plans import streams as S
 from rillet.plans.pairs import ordered_pages
 
-T0 = dt.datetime(2013, 1, 1)
-ORDERS = [  # (seq, a, b, c, minutes after midnight + 13 s)
-    (1, "a", 1, 1, 14),
-    (2, "b", 2, 2, 24),
-    (3, "a", 3, 3, 34),
-    (4, "a", 4, 4, 74),
-    (5, "b", 4, 5, 84),
-    (6, "a", 5, 2, 94),
+ORDERS = [  # (seq, a, b, c, rowtime)
+    (1, "a", 1, 1, "2013-01-01 00:14:13"),
+    (2, "b", 2, 2, "2013-01-01 00:24:13"),
+    (3, "a", 3, 3, "2013-01-01 00:34:13"),
+    (4, "a", 4, 4, "2013-01-01 01:14:13"),
+    (5, "b", 4, 5, "2013-01-01 01:24:13"),
+    (6, "a", 5, 2, "2013-01-01 01:34:13"),
 ]
 
 
-def _ts(minutes):
-    return T0 + dt.timedelta(minutes=minutes, seconds=13)
-
-
 @pytest.fixture(scope="module")
 def order_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("six-orders")
@@ -44,7 +39,7 @@ def order_dir(tmp_path_factory):
             "a": [r[1] for r in ORDERS],
             "b": pa.array([r[2] for r in ORDERS], pa.int32()),
             "c": pa.array([r[3] for r in ORDERS], pa.int32()),
-            "rowtime": pa.array([_ts(r[4]) for r in ORDERS], pa.timestamp("us", tz="UTC")),
+            "rowtime": pa.array([dt.datetime.fromisoformat(r[4]) for r in ORDERS], pa.timestamp("us", tz="UTC")),
         }
     )
     pq.write_table(table, folder / "order_feed.parquet")
