@@ -58,13 +58,42 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     )
 
 
+_ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
+
+
+def open_blocks(planes: np.ndarray, own: np.ndarray, beyond: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Blocks of 64 columns that hold near pairs, the pairs in them that are not, and how many planes were read.
+
+    ``planes`` has a row per bit and a word per block, ``own`` all ones or zeros per
+    bit and asking row. Pairs whose bit is set in ``beyond`` take no part. A
+    carry-save counter per pair, itself spread over planes, starts such that it
+    overflows at radius + 1. Blocks in which every pair has overflowed are abandoned
+    every eight planes, once they are half of those left.
+    """
+    width = radius.bit_length()
+    spare = (1 << width) - 1 - radius
+    counter = [np.full(beyond.shape, _ALL if spare >> b & 1 else np.uint64(0)) for b in range(width)]
+    blocks = np.arange(planes.shape[1])
+    for i in range(64):
+        carry = planes[i][None, :] ^ own[i][:, None]
+        for b in range(width):
+            counter[b], carry = counter[b] ^ carry, counter[b] & carry
+        beyond = beyond | carry
+        if i % 8 == 7:
+            left = (beyond != _ALL).any(axis=0)
+            if 2 * left.sum() <= len(left):
+                blocks, planes, beyond, counter = blocks[left], planes[:, left], beyond[:, left], [c[:, left] for c in counter]
+            if not len(blocks):
+                break
+    return blocks, beyond, i + 1
+
+
 def near_rows(bits: np.ndarray, radius: int, first: int, rows: int) -> np.ndarray:
     """Which of ``bits`` are within ``radius`` bits of rows ``first`` to ``first + rows``, as a Boolean matrix.
 
     The fingerprints are held as 64 bit planes, so one operation compares 64 of
-    them. A carry-save counter per pair, itself spread over planes, starts such
-    that it overflows at radius + 1; once every pair has overflowed, the rest of
-    the planes is not looked at.
+    them. A row is near itself without being compared, so that blocks without any
+    other near row can be abandoned.
     """
     size = -(-len(bits) // 64) * 64
     padded = np.zeros(size, np.uint64)
@@ -72,20 +101,17 @@ def near_rows(bits: np.ndarray, radius: int, first: int, rows: int) -> np.ndarra
     by_row = np.unpackbits(padded.view(np.uint8).reshape(size, 8), axis=1)
     planes = np.ascontiguousarray(np.packbits(by_row.T, axis=1)).view(np.uint64)
     asked = bits[first : first + rows]
-    own = np.unpackbits(asked.view(np.uint8).reshape(-1, 8), axis=1).T.astype(np.uint64) * np.uint64(0xFFFFFFFFFFFFFFFF)
-    shape, full = (len(asked), planes.shape[1]), np.uint64(0xFFFFFFFFFFFFFFFF)
-    width = radius.bit_length()
-    spare = (1 << width) - 1 - radius
-    counter = [np.full(shape, full if spare >> b & 1 else np.uint64(0)) for b in range(width)]
-    beyond = np.zeros(shape, np.uint64)
-    for i in range(64):
-        carry = planes[i][None, :] ^ own[i][:, None]
-        for b in range(width):
-            counter[b], carry = counter[b] ^ carry, counter[b] & carry
-        beyond |= carry
-        if i % 8 == 7 and (beyond == full).all():
-            break
-    return np.unpackbits(~beyond.view(np.uint8), axis=1)[:, : len(bits)].astype(bool)
+    own = np.unpackbits(asked.view(np.uint8).reshape(-1, 8), axis=1).T.astype(np.uint64) * _ALL
+    itself = np.arange(len(asked)), first + np.arange(len(asked))
+    left_out = np.zeros((len(asked), size), bool)
+    left_out[:, len(bits) :] = True
+    left_out[itself] = True
+    blocks, beyond, _ = open_blocks(planes, own, np.packbits(left_out, axis=1).view(np.uint64), radius)
+    near = np.zeros((len(asked), planes.shape[1]), np.uint64)
+    near[:, blocks] = ~beyond
+    found = np.unpackbits(near.view(np.uint8), axis=1)[:, : len(bits)].astype(bool)
+    found[itself] = True
+    return found
 
 
 def _forest(ids: np.ndarray, bits: np.ndarray, groups: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:

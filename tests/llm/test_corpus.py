@@ -123,6 +123,17 @@ def test_bit_planes_agree_with_counted_bits():
         assert (near == (np.bitwise_count(bits[40:104, None] ^ bits[None, :]) <= radius)).all()
 
 
+def test_blocks_without_near_rows_are_abandoned(monkeypatch):
+    found, compare = [], fingerprints.open_blocks
+    monkeypatch.setattr(fingerprints, "open_blocks", lambda *a: found.append(compare(*a)) or found[-1])
+    bits = np.random.default_rng(5).integers(0, 1 << 63, 640).astype(np.uint64)
+    assert fingerprints.near_rows(bits, 3, 0, 64).sum() == 64
+    bits[200] = bits[3] ^ np.uint64(1)
+    assert fingerprints.near_rows(bits, 3, 0, 64).sum() == 65
+    (none, _, planes), (one, _, _) = found
+    assert list(none) == [] and planes < 64 and list(one) == [3]
+
+
 def test_components(spark):
     rng = random.Random(2)
     edges = [(rng.randrange(120), rng.randrange(120)) for _ in range(70)] + [(i, i + 1) for i in range(200, 230)] + [(5, 5), (None, 3)]
