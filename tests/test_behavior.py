@@ -124,3 +124,9 @@ def test_audit_of_a_topic_with_gaps(spark):
     row = B.audit_topic(records).first()
     assert (row.records, row.messages, row.first_offset, row.last_offset, row.missing, row.tombstones) == (7, 6, 0, 8, 3, 6)
     assert sorted(map(tuple, B.missing_offsets(records).collect())) == [(0, 2, 2), (0, 5, 6)]
+
+
+def test_fields_are_read_once_however_the_result_is_filtered(spark, capsys):
+    # Every further reading of a field in the plan is work repeated for every message.
+    B.decode_behavior(B.read_behavior_topic(spark, SMALL[0])).where("reason IS NULL AND user_id IS NOT NULL").explain()
+    assert capsys.readouterr().out.count("variant_get(") == len(B.BEHAVIOR_FIELDS)
