@@ -16,7 +16,7 @@ from rillet.plans import streams as S
 from rillet.sources import stored_rows
 from rillet.sources.csv_text import ORDER_FILE_SCHEMA, copy_csv_stream, csv_lines, read_csv
 from rillet.sources.topic import read_topic_dump
-from rillet.streaming.runner import read_table_stream, run_available, stream_to_table
+from rillet.streaming.runner import read_table_stream, run_available, start, stream_to_table
 from rillet.streaming.sinks import KeyedTable, append_batch
 from rillet.streaming.stateful import Frame, running_aggregate
 from staging import stage
@@ -326,6 +326,16 @@ def test_hot_items_match_sql(spark, folder):
     assert_matches_sql(BS.hot_items(spark, folder), folder, BS.HOT_ITEMS_SQL)
 
 
+def test_hot_items_remember_each_offset_once(spark, tmp_path):
+    records = read_topic_dump(spark, SMALL[0], "user_behavior.parquet", stream=True)
+    counts = BS.sliding_messages(records).groupBy("w").count()
+    query = start(counts, str(tmp_path / "ck"), foreach_batch=lambda batch, batch_id: batch.count())
+    query.awaitTermination()
+    states = [state for progress in query.recentProgress for state in progress["stateOperators"]]
+    remembered = max(state["numRowsTotal"] for state in states if state["operatorName"] == "dedupe")
+    assert remembered == B.behavior_decode(spark, SMALL[0]).count()
+
+
 def test_hot_items_job_from_brokers_into_a_database(spark, tmp_path, monkeypatch):
     """Brokers and database are stood in for: only what the job asks of them is tested, over two increments."""
     folder, opened, stored = tables("sf0.001"), [], {}
