@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillet.operators.sessions import _micros
+from rillet.operators.sessions import micros
 
 
 def _avg(total: Column, count: Column) -> Column:
@@ -44,7 +44,7 @@ def frame_means(
     ``lookback`` to the end; range_trailing: time within ``lookback`` before the
     current, both ends included.
     """
-    bucket_us, look_us = _micros(bucket), _micros(lookback)
+    bucket_us, look_us = micros(bucket), micros(lookback)
     t_us = F.unix_micros(F.col(time_col))
     v = F.col(value)
     base = df.select(tiebreak, key, time_col, value).withColumn("_b", F.floor(t_us / bucket_us)).withColumn(
