@@ -108,6 +108,17 @@ def test_bucketed_frames_equal_key_partitioned_windows(spark, folder):
     assert_same_rows(bucketed.toPandas(), O.over_frame_means(orders).toPandas())
 
 
+@pytest.mark.parametrize("counted", [None, {"k": "b"}])
+def test_rows_are_aggregated_before_sessions_put_them_in_order(spark, counted):
+    from rillet.operators.sessions import sessions
+
+    orders = spark.range(10).selectExpr("'a' AS a", "id AS b", "timestamp_seconds(id * 300) AS rowtime")
+    found = sessions(orders, ["a"], "rowtime", "10 minutes", sums={"d": "b"}, distinct_counts=counted)
+    steps = found._jdf.queryExecution().optimizedPlan().toString().split("Window [")
+    assert len(steps) > 1 and "Aggregate [" in steps[-1]
+    assert [(r.events, r.d) for r in found.collect()] == [(10, 45)]
+
+
 @pytest.mark.parametrize("folder", SMALL)
 def test_bucketed_sessions_equal_native_sessions(spark, folder):
     from rillet.operators.sessions import sessions
