@@ -221,7 +221,7 @@ def slide_time_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 def session_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-account sessions split by more than 10 minutes of inactivity, with their total.
 
-    Sessionized in hourly buckets per account and chained across bucket edges, so a
+    Rows are merged into gap-long spans per account before these are put in order, so a
     hot account is spread over many tasks.
     """
     prepare(spark)
