@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,13 +62,30 @@ class RevisedViews:
 
     def add_day(self, records: DataFrame, day: datetime.date) -> None:
         """Add the versions of ``day`` (UTC); all days before must have been added."""
-        arrived = records.where((F.col("timestamp") >= F.lit(day)) & (F.col("timestamp") < F.lit(day + datetime.timedelta(1))))
+        self._count(records.where((F.col("timestamp") >= F.lit(day)) & (F.col("timestamp") < F.lit(day + datetime.timedelta(1)))))
+        self._add_versions(day)
+
+    def add_days(self, records: DataFrame, days: Sequence[datetime.date]) -> None:
+        """Add the versions of ``days``, which are all days on which ``records`` arrived, one after another.
+
+        The messages of all days are decoded and counted in one pass, so that a long topic is read once.
+        """
+        self._count(records)
+        for day in sorted(days):
+            self._add_versions(day)
+
+    def _count(self, records: DataFrame) -> None:
+        """Store the messages per day of arrival, hour and user, in place of what those days had."""
         counts = (
-            valid_behavior(arrived, ["user_id", "rowtime"])
-            .groupBy(F.date_trunc("hour", "rowtime").alias("startTime"), "user_id")
+            valid_behavior(records, ["user_id", "rowtime", "arrival"])
+            .groupBy(F.date_trunc("hour", "rowtime").alias("startTime"), "user_id", F.to_date("arrival").alias("day"))
             .agg(F.count(F.lit(1)).alias("n"))
         )
-        counts.write.mode("overwrite").parquet(f"{self.folder}/counts/day={day}")
+        # Only the days that these records hold are replaced.
+        by_day = counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")
+        by_day.parquet(f"{self.folder}/counts")
+
+    def _add_versions(self, day: datetime.date) -> None:
         known = self.spark.read.schema("startTime TIMESTAMP, user_id STRING, n BIGINT, day DATE").parquet(f"{self.folder}/counts")
         touched = known.where(F.col("day") == F.lit(day)).select("startTime").distinct()
         versions = (
@@ -99,8 +117,7 @@ def report_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = read_behavior_topic(spark, tables_dir)
     views = RevisedViews(spark, run_folder(spark, "revised-views"))
     days = arrival_days(records)
-    for day in days:
-        views.add_day(records, day)
+    views.add_days(records, days)
     if not days:
         return spark.createDataFrame([], VERSION_COLUMNS).select("startTime", "endTime", "version_date", "pv", "uv")
     return views.read()

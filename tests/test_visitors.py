@@ -7,9 +7,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import SMALL, assert_matches_sql
+from conftest import SMALL, assert_matches_sql, assert_same_rows
 from rillet.plans import accounts, traffic
 from rillet.plans import visitors as V
+from rillet.plans.behavior import read_behavior_topic, valid_behavior
+from rillet.plans.daily_reports import arrival_days
 
 CASES = [
     (V.purchase_funnel, V.PURCHASE_FUNNEL_SQL),
@@ -53,3 +55,24 @@ def test_retention_fills_days_without_return(spark):
     got = sorted((str(r.cohort), r.day_number, r.cohort_size, r.active, r.share) for r in V.retention(actions).collect())
     assert got == [("2026-03-01", n, 1, a, float(a)) for n, a in enumerate([1, 0, 0, 1])] + [("2026-03-02", n, 1, a, float(a)) for n, a in enumerate([1, 0, 0])]
     assert V.retention(actions.limit(0)).count() == 0
+
+
+def test_revised_views_decode_the_topic_once_for_all_days(spark, monkeypatch):
+    decoded = []
+
+    def counted(records, columns):
+        decoded.append(columns)
+        return valid_behavior(records, columns)
+
+    monkeypatch.setattr(traffic, "valid_behavior", counted)
+    days = traffic.report_revisions(spark, SMALL[0]).select("version_date").distinct().count()
+    assert days > 1 and len(decoded) == 1
+
+
+def test_a_day_added_again_changes_no_version(spark, tmp_path):
+    records = read_behavior_topic(spark, SMALL[0])
+    views, days = traffic.RevisedViews(spark, str(tmp_path)), arrival_days(records)
+    views.add_days(records, days)
+    before = views.read().toPandas()
+    views.add_day(records, days[1])
+    assert_same_rows(views.read().toPandas(), before)
