@@ -130,3 +130,17 @@ def test_fields_are_read_once_however_the_result_is_filtered(spark, capsys):
     # Every further reading of a field in the plan is work repeated for every message.
     B.decode_behavior(B.read_behavior_topic(spark, SMALL[0])).where("reason IS NULL AND user_id IS NOT NULL").explain()
     assert capsys.readouterr().out.count("variant_get(") == len(B.BEHAVIOR_FIELDS)
+
+
+@pytest.mark.parametrize("job", [B.pv_uv, B.category_sales_volume, B.hourly_behavior_counts], ids=lambda j: j.__name__)
+def test_hourly_reports_store_counts_not_messages(spark, monkeypatch, job):
+    frame = type(spark.range(1))
+    checkpoint, stored = frame.checkpoint, []
+
+    def watched(self, *args, **kwargs):
+        stored.append(self.columns)
+        return checkpoint(self, *args, **kwargs)
+
+    monkeypatch.setattr(frame, "checkpoint", watched)
+    job(spark, SMALL[0])
+    assert stored and not any("offset" in columns for columns in stored)
