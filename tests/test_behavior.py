@@ -144,3 +144,8 @@ def test_hourly_reports_store_counts_not_messages(spark, monkeypatch, job):
     monkeypatch.setattr(frame, "checkpoint", watched)
     job(spark, SMALL[0])
     assert stored and not any("offset" in columns for columns in stored)
+
+
+def test_audit_merges_copies_without_sorting(spark, capsys):
+    B.topic_audit(spark, SMALL[0]).explain()
+    assert "Sort" not in capsys.readouterr().out
